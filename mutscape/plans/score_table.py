@@ -60,8 +60,11 @@ def merge_daily_batches(score_rows: DataFrame, proteins: DataFrame, table_dir: s
         ).drop("reason")
         latest_per_variant(valid, extra_keys=("day",)).write.mode("overwrite") \
             .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{table_dir}/deltas")
-        spark.createDataFrame([(d,) for d in sorted(days)], "day date").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{table_dir}/applied")
+        markers = spark.createDataFrame([(d,) for d in sorted(days)], "day date").withColumn(
+            "applied_at", F.current_timestamp()
+        )
+        markers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("day").parquet(f"{table_dir}/applied")
     return current(spark, table_dir)
 
 
