@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutscape.functions.alphabet import AMINO_ACIDS
+from mutscape.session import spread
 from mutscape.functions.columns import canonical_count, is_canonical, mutation_label, non_canonical_letters
 
 
 def residue_explode(proteins: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per character of every sequence: protein_id, position (from 1), aa."""
-    non_empty = proteins.filter(F.length("sequence") > 0)
+    non_empty = spread(proteins.filter(F.length("sequence") > 0), "protein_id")
     exploded = non_empty.select(
         "protein_id", *keep, F.posexplode(F.split("sequence", "")).alias("_pos", "aa")
     )

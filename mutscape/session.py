@@ -46,3 +46,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
         return max(1, int(value))
     except ValueError:
         return 200
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` on ``keys`` into the configured shuffle partition count.
+
+    Used before one-to-many expansions (a protein row becomes 19 rows per residue):
+    input splits are sized by input bytes, so without this a single split of the protein
+    table would expand into one enormous task.
+    """
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
