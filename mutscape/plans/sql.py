@@ -8,7 +8,7 @@ window functions over whole tables, which is fine for a test oracle on small inp
 
 from __future__ import annotations
 
-from mutscape.functions.alphabet import AMINO_ACIDS, BINDING_COLUMNS, LIGAND_KEYS, TOP_K
+from mutscape.functions.alphabet import AMINO_ACIDS, BINDING_COLUMNS, LIGAND_KEYS, THREE_TO_ONE, TOP_K
 
 _AA_LIST = ", ".join(f"'{a}'" for a in AMINO_ACIDS)
 
@@ -287,3 +287,149 @@ WITH bad AS (SELECT DISTINCT seq_id FROM binding_residues GROUP BY seq_id, posit
 r AS (SELECT * FROM binding_residues WHERE seq_id NOT IN (SELECT seq_id FROM bad)),
 u AS (UNPIVOT r ON {", ".join(BINDING_COLUMNS)} INTO NAME col VALUE score)
 SELECT seq_id, position, replace(col, '_binding', '') AS ligand, aa, score FROM u WHERE score >= 0.5"""
+
+_RESIDUE_LETTER = "CASE upper(res_name) " + " ".join(
+    f"WHEN '{three}' THEN '{one}'" for three, one in THREE_TO_ONE.items()
+) + " ELSE 'X' END"
+
+CHAIN_A_CTE = ATOMS_CTE + f""",
+chain_res AS (
+  SELECT protein_id,
+         CAST(row_number() OVER (PARTITION BY protein_id ORDER BY res_seq NULLS FIRST, ins_code) AS INTEGER) AS position,
+         res_seq, ins_code, {_RESIDUE_LETTER} AS aa, plddt, n_atoms
+  FROM (SELECT protein_id, res_seq, ins_code, arg_min(res_name, serial) AS res_name, avg(plddt) AS plddt,
+               CAST(count(*) AS INTEGER) AS n_atoms
+        FROM atoms WHERE model = 1 AND chain = 'A' GROUP BY protein_id, res_seq, ins_code))
+"""
+
+CHAIN_RESIDUES_SQL = f"WITH {CHAIN_A_CTE} SELECT * FROM chain_res"
+
+LOW_CONFIDENCE_POSITIONS_SQL = f"""WITH {CHAIN_A_CTE}
+SELECT protein_id, CAST(count(*) AS INTEGER) AS residues,
+       CAST(count(*) FILTER (WHERE plddt < 70) AS INTEGER) AS masked,
+       count(*) FILTER (WHERE plddt < 70) / count(*) AS fraction,
+       min(position) FILTER (WHERE plddt < 70) AS first_masked,
+       max(position) FILTER (WHERE plddt < 70) AS last_masked
+FROM chain_res GROUP BY protein_id"""
+
+STRUCTURE_AWARE_SEQUENCE_SQL = f"""WITH {CHAIN_A_CTE},
+tok AS (SELECT protein_id, max(token_seq) AS token_seq FROM struct_tokens WHERE chain = 'A' GROUP BY protein_id),
+r AS (SELECT c.protein_id, c.position, c.aa,
+             CASE WHEN t.token_seq IS NULL OR length(t.token_seq) < c.position THEN '#'
+                  ELSE substr(t.token_seq, c.position, 1) END AS tk
+      FROM chain_res c LEFT JOIN tok t ON t.protein_id = c.protein_id)
+SELECT protein_id, string_agg(aa, '' ORDER BY position) AS structure_seq,
+       string_agg(tk, '' ORDER BY position) AS token_seq,
+       string_agg(aa || tk, '' ORDER BY position) AS combined_seq
+FROM r GROUP BY protein_id"""
+
+MISSING_STRUCTURES_SQL = f"""WITH {PROTEIN_CTES}
+SELECT protein_id, CAST(protein_ord AS BIGINT) AS protein_ord FROM proteins
+WHERE protein_id NOT IN (SELECT regexp_replace(file_name, '\\.pdb$', '') FROM pdb_lines WHERE file_name LIKE '%.pdb')"""
+
+LENGTH_MISMATCH_SQL = f"""WITH {PROTEIN_CTES}, {CHAIN_A_CTE},
+cnt AS (SELECT protein_id, CAST(count(*) AS INTEGER) AS structure_length FROM chain_res GROUP BY protein_id)
+SELECT p.protein_id, CAST(p.protein_ord AS BIGINT) AS protein_ord, CAST(length(p.sequence) AS INTEGER) AS sequence_length,
+       c.structure_length
+FROM proteins p LEFT JOIN cnt c ON c.protein_id = p.protein_id
+WHERE p.protein_id IN (SELECT regexp_replace(file_name, '\\.pdb$', '') FROM pdb_lines WHERE file_name LIKE '%.pdb')
+  AND (c.structure_length IS NULL OR c.structure_length <> length(p.sequence))"""
+
+STRUCTURE_SEQUENCE_AGREEMENT_SQL = f"""WITH {PROTEIN_CTES}, {CHAIN_A_CTE}
+SELECT p.protein_id, CAST(length(p.sequence) AS INTEGER) AS sequence_length,
+       CAST(count(*) AS INTEGER) AS structure_length,
+       CAST(count(*) FILTER (WHERE c.position <= length(p.sequence) AND substr(p.sequence, c.position, 1) <> c.aa) AS INTEGER) AS mismatches,
+       length(p.sequence) = count(*)
+         AND count(*) FILTER (WHERE c.position <= length(p.sequence) AND substr(p.sequence, c.position, 1) <> c.aa) = 0 AS identical
+FROM proteins p JOIN chain_res c ON c.protein_id = p.protein_id GROUP BY p.protein_id, p.sequence"""
+
+STRUCTURE_CHAIN_SUMMARY_SQL = f"""WITH {ATOMS_CTE},
+res AS (SELECT protein_id, chain, res_seq, ins_code, count(*) FILTER (WHERE alt_loc <> '') AS alt
+        FROM atoms WHERE model = 1 GROUP BY protein_id, chain, res_seq, ins_code),
+num AS (SELECT *, lead(res_seq) OVER (PARTITION BY protein_id, chain ORDER BY res_seq NULLS FIRST, ins_code) AS nxt FROM res),
+models AS (SELECT protein_id, count(DISTINCT model) AS n_models FROM atoms GROUP BY protein_id),
+het AS (SELECT regexp_replace(file_name, '\\.pdb$', '') AS protein_id,
+               count(*) FILTER (WHERE rtrim(substr(line, 1, 6)) = 'HETATM') AS hetero_lines
+        FROM pdb_lines GROUP BY file_name)
+SELECT n.protein_id, n.chain, CAST(count(*) AS INTEGER) AS residues, min(n.res_seq) AS first_res_seq,
+       max(n.res_seq) AS last_res_seq, CAST(count(*) FILTER (WHERE n.nxt - n.res_seq > 1) AS INTEGER) AS gaps,
+       CAST(count(*) FILTER (WHERE n.ins_code <> '') AS INTEGER) AS inserted, CAST(sum(n.alt) AS INTEGER) AS alt_atoms,
+       CAST(any_value(m.n_models) AS INTEGER) AS n_models, CAST(coalesce(any_value(h.hetero_lines), 0) AS INTEGER) AS hetero_lines
+FROM num n LEFT JOIN models m ON m.protein_id = n.protein_id LEFT JOIN het h ON h.protein_id = n.protein_id
+GROUP BY n.protein_id, n.chain"""
+
+TOKEN_LENGTH_CHECK_SQL = f"""WITH {ATOMS_CTE},
+cnt AS (SELECT protein_id, chain, CAST(count(DISTINCT (res_seq, ins_code)) AS INTEGER) AS residue_count
+        FROM atoms WHERE model = 1 GROUP BY protein_id, chain),
+tok AS (SELECT DISTINCT protein_id, chain, token_seq FROM struct_tokens)
+SELECT t.protein_id, t.chain, CAST(length(t.token_seq) AS INTEGER) AS token_length, c.residue_count
+FROM tok t LEFT JOIN cnt c ON c.protein_id = t.protein_id AND c.chain = t.chain
+WHERE t.token_seq IS NULL OR c.residue_count IS NULL OR length(t.token_seq) <> c.residue_count"""
+
+CONFIDENCE_BAND_SCORES_SQL = f"""WITH {SCORE_CTES}, {CHAIN_A_CTE},
+j AS (SELECT c.protein_id, c.saprot_score,
+             CASE WHEN r.plddt < 50 THEN 'very_low' WHEN r.plddt < 70 THEN 'low'
+                  WHEN r.plddt < 90 THEN 'confident' ELSE 'very_high' END AS band
+      FROM current c JOIN chain_res r ON r.protein_id = c.protein_id AND r.position = c.position
+      WHERE r.plddt IS NOT NULL)
+SELECT band, count(*) AS variants, count(DISTINCT protein_id) AS proteins, avg(saprot_score) AS mean_score
+FROM j GROUP BY band"""
+
+FASTA_FILE_SUMMARY_SQL = f"""WITH {PROTEIN_CTES},
+ls AS (SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE ends_with(line, chr(13))) AS crlf_lines,
+              count(*) FILTER (WHERE is_header) AS headers,
+              count(*) FILTER (WHERE rec_line IS NULL AND text <> '') AS preamble_lines
+       FROM fa_tag GROUP BY file_name),
+rs AS (SELECT file_name, count(*) FILTER (WHERE body_lines = 0) AS empty_records,
+              sum(length(sequence)) AS residues, count(DISTINCT protein_id) AS distinct_ids
+       FROM fa_records GROUP BY file_name)
+SELECT ls.file_name, ls.lines, ls.crlf_lines, ls.headers, CAST(coalesce(rs.empty_records, 0) AS BIGINT) AS empty_records,
+       ls.preamble_lines, CAST(coalesce(rs.residues, 0) AS BIGINT) AS residues,
+       CAST(coalesce(rs.distinct_ids, 0) AS BIGINT) AS distinct_ids
+FROM ls LEFT JOIN rs ON rs.file_name = ls.file_name"""
+
+CANONICAL_RESIDUES_SQL = f"SELECT * FROM ({RESIDUES_SQL}) WHERE aa IN ({_AA_LIST})"
+
+_OVERVIEW_ROWS = OVERVIEW_INGEST_SQL
+
+LARGEST_BINDING_SHIFTS_SQL = f"""WITH ov AS ({_OVERVIEW_ROWS}),
+m AS (SELECT *, split_part(seq_id, '_', 1) AS parent_id FROM ov WHERE source = 'mutant'),
+p AS (SELECT * FROM ov WHERE source = 'original'),
+d AS ({" UNION ALL ".join(
+    f"SELECT '{k}' AS ligand, m.seq_id, m.parent_id, m.{c} - p.{c} AS delta FROM m JOIN p ON p.seq_id = m.parent_id "
+    f"WHERE m.{c} IS NOT NULL AND p.{c} IS NOT NULL"
+    for k, c in zip(LIGAND_KEYS, BINDING_COLUMNS))})
+SELECT ligand, CAST(rank AS INTEGER) AS rank, seq_id, parent_id, delta FROM (
+  SELECT *, row_number() OVER (PARTITION BY ligand ORDER BY abs(delta) DESC, seq_id) AS rank FROM d)
+WHERE rank <= 10"""
+
+OVERVIEW_CONSISTENCY_SQL = f"""WITH rep AS ({_OVERVIEW_ROWS}), rec AS ({BINDING_OVERVIEW_FROM_RESIDUES_SQL}),
+both_ AS (SELECT rep.seq_id, {", ".join(f"rep.{c} AS r_{c}, rec.{c} AS c_{c}" for c in ["length", *BINDING_COLUMNS])}
+          FROM rep JOIN rec ON rec.seq_id = rep.seq_id),
+l AS ({" UNION ALL ".join(
+    f"SELECT seq_id, '{k}' AS ligand, r_{c} AS reported, c_{c} AS recomputed FROM both_"
+    for k, c in zip(LIGAND_KEYS, BINDING_COLUMNS))}
+      UNION ALL SELECT seq_id, 'length', CAST(r_length AS DOUBLE), CAST(c_length AS DOUBLE) FROM both_)
+SELECT seq_id, ligand, reported, recomputed, reported - recomputed AS diff FROM l
+WHERE (reported IS NULL) <> (recomputed IS NULL)
+   OR (ligand = 'length' AND reported <> recomputed)
+   OR (ligand <> 'length' AND abs(reported - recomputed) > 0.0007)"""
+
+MUTANT_PARENT_CHECK_SQL = f"""WITH {PROTEIN_CTES},
+bad AS (SELECT DISTINCT seq_id FROM binding_residues GROUP BY seq_id, position HAVING count(*) > 1),
+r AS (SELECT * FROM binding_residues WHERE seq_id NOT IN (SELECT seq_id FROM bad) AND contains(seq_id, '_')),
+ms AS (SELECT seq_id, string_agg(aa, '' ORDER BY position) AS mseq FROM r GROUP BY seq_id),
+x AS (SELECT ms.*, split_part(seq_id, '_', 1) AS parent_id, split_part(seq_id, '_', 2) AS label FROM ms),
+j AS (SELECT x.*, p.sequence AS pseq,
+             regexp_extract(label, '^([A-Za-z])(\\d+)([A-Za-z])$', 1) AS lw,
+             TRY_CAST(regexp_extract(label, '^([A-Za-z])(\\d+)([A-Za-z])$', 2) AS INTEGER) AS lp,
+             regexp_extract(label, '^([A-Za-z])(\\d+)([A-Za-z])$', 3) AS lm
+      FROM x LEFT JOIN proteins p ON p.protein_id = x.parent_id),
+k AS (SELECT *, len(list_filter(range(1, least(length(mseq), length(pseq)) + 1),
+                                lambda i: substr(mseq, i, 1) <> substr(pseq, i, 1)))
+                + abs(length(mseq) - length(pseq)) AS diffs FROM j)
+SELECT seq_id, parent_id, pseq IS NOT NULL AS parent_found,
+       CASE WHEN pseq IS NOT NULL THEN CAST(diffs AS INTEGER) END AS differences,
+       CASE WHEN pseq IS NOT NULL THEN diffs = 1 AND coalesce(lp BETWEEN 1 AND least(length(mseq), length(pseq))
+            AND substr(pseq, lp, 1) = lw AND substr(mseq, lp, 1) = lm AND lw <> lm, false) END AS label_ok
+FROM k"""
