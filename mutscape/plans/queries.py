@@ -39,9 +39,13 @@ def proteins_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fa.ingest_proteins(table(spark, tables_dir, "fasta_lines"))
 
 
-def current_of(spark: SparkSession, tables_dir: str, proteins: DataFrame | None = None) -> DataFrame:
+def current_of(
+    spark: SparkSession, tables_dir: str, proteins: DataFrame | None = None, stored: bool = False
+) -> DataFrame:
+    """The current-score table; ``stored`` writes it once for jobs that read it twice."""
     proteins = proteins if proteins is not None else proteins_of(spark, tables_dir)
-    return materialize(sc.current_scores(table(spark, tables_dir, "score_rows"), proteins), "current-scores")
+    current = sc.current_scores(table(spark, tables_dir, "score_rows"), proteins)
+    return materialize(current, "current-scores") if stored else current
 
 
 def valid_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +145,7 @@ def score_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write current scores as CSV in enumeration order and in score order."""
     proteins = proteins_of(spark, tables_dir)
-    current = current_of(spark, tables_dir, proteins)
+    current = current_of(spark, tables_dir, proteins, stored=True)
     keyed = current.select(*sc.CURRENT_COLUMNS[:6]).join(
         proteins.select("protein_id", "protein_ord"), "protein_id"
     )
@@ -217,7 +221,7 @@ def global_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
 def select_extremes(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Both tails with mutant ids and sequences; also written as selection CSV and FASTA."""
     proteins = proteins_of(spark, tables_dir)
-    selected = materialize(extremes(current_of(spark, tables_dir, proteins), proteins, n), "selected")
+    selected = materialize(extremes(current_of(spark, tables_dir, proteins, stored=True), proteins, n), "selected")
     write_selection(selected, new_scratch_path(spark, "selection"))
     return selected
 
@@ -225,7 +229,7 @@ def select_extremes(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFr
 def mutant_fasta(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """Selected mutants as FASTA records, low group first, each by rank."""
     proteins = proteins_of(spark, tables_dir)
-    selected = extremes(current_of(spark, tables_dir, proteins), proteins, n)
+    selected = extremes(current_of(spark, tables_dir, proteins, stored=True), proteins, n)
     first = selected.groupBy("mutant_id").agg(
         F.min(F.struct(*[o.alias(f"o{i}") for i, o in enumerate(selection_order())], F.col("mutant_sequence").alias("s"))).alias("_f")
     )
@@ -243,7 +247,7 @@ def mutant_fasta(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
 
 
 def per_protein_extremes(spark: SparkSession, tables_dir: str, n: int = 3) -> DataFrame:
-    return protein_extremes(current_of(spark, tables_dir), n)
+    return protein_extremes(current_of(spark, tables_dir, stored=True), n)
 
 
 # ------------------------------------------------------------------------ whole runs
