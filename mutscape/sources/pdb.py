@@ -96,3 +96,20 @@ def hetero_line_counts(lines: DataFrame) -> DataFrame:
     return lines.groupBy("file_name").agg(
         F.count(F.when(record_name() == "HETATM", True)).cast("int").alias("hetero_lines")
     ).select(protein_id_of_file().alias("protein_id"), "hetero_lines")
+
+
+def structure_catalog_from_dir(spark, path: str) -> DataFrame:
+    """Protein ids of the ``*.pdb`` files under ``path``, listing files without reading them.
+
+    Only the ``path`` column of the binary-file source is selected, so file contents are
+    never loaded.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.pdb")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+        .select("path")
+    )
+    name = F.regexp_extract("path", r"[^/]*$", 0)
+    return files.select(protein_id_of_file(name).alias("protein_id")).distinct()
