@@ -51,7 +51,9 @@ def fill_forward(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = with_blk.withColumn("_local", F.max(mark).over(w_in))
-    last_in_block = with_blk.groupBy(*group_cols, "_blk").agg(F.max(mark).alias("_last"))
+    # The running maximum already holds each block's last marker; aggregating the window
+    # output keeps its (group, block) partitioning, so this needs no further shuffle.
+    last_in_block = local.groupBy(*group_cols, "_blk").agg(F.max("_local").alias("_last"))
     w_blocks = (
         Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -81,7 +83,8 @@ def ordinal_within(
     with_blk = df.withColumn("_blk", block)
     w = Window.partitionBy(*group_cols, "_blk").orderBy(*order_cols)
     numbered = with_blk.withColumn("_rn", F.row_number().over(w))
-    sizes = with_blk.groupBy(*group_cols, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    # Block sizes from the numbered rows: same partitioning as the window, no new shuffle.
+    sizes = numbered.groupBy(*group_cols, "_blk").agg(F.max("_rn").alias("_n"))
     w_blocks = (
         Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -106,8 +109,9 @@ def global_row_number(
 
     Rows are range-partitioned on the order (Spark samples the boundaries), sorted within
     each bucket and tagged with their bucket and position in it; that tagged table is
-    written once to the scratch folder so the tags are fixed. Bucket sizes give each
-    bucket's offset (one small row per bucket), and the rank is offset + position.
+    written once to the scratch folder so the tags are fixed. Bucket sizes (one row per
+    bucket, bounded by the bucket count) give each bucket's offset, and the rank is
+    offset + position within the bucket.
     The order must be total (unique keys) for the numbering to be deterministic.
     """
     spark = df.sparkSession
@@ -119,16 +123,21 @@ def global_row_number(
         .withColumn("_seq", F.monotonically_increasing_id())
     )
     stored = materialize(tagged, name)
-    sizes = stored.groupBy("_bucket").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_base")
-    )
-    # One row per bucket: a bounded table, so an unpartitioned window over it is cheap.
-    w = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        "_bucket", "_base", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset")
-    )
-    return (
-        stored.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out_col, (F.col("_offset") + F.col("_seq") - F.col("_base") + 1).cast("long"))
-        .drop("_bucket", "_seq", "_base", "_offset")
+    # One small row per bucket (at most ``n``): sizes go to the driver and come back as a
+    # literal offset map, instead of another shuffle and join.
+    sizes = (
+        stored.groupBy("_bucket")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("_seq").alias("base"))
+        .orderBy("_bucket")
+        .collect()
     )
+    offsets, running = [], 0
+    for row in sizes:
+        offsets.append((row["_bucket"], running - row["base"]))
+        running += row["n"]
+    if not offsets:
+        return stored.withColumn(out_col, F.lit(None).cast("long")).drop("_bucket", "_seq")
+    shift = F.create_map(*[F.lit(v) for pair in offsets for v in pair])
+    return stored.withColumn(
+        out_col, (F.element_at(shift, F.col("_bucket")) + F.col("_seq") + 1).cast("long")
+    ).drop("_bucket", "_seq")

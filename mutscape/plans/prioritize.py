@@ -12,16 +12,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from mutscape.functions.alphabet import BINDING_COLUMNS, LIGANDS, LOW_GROUP
+from mutscape.functions.columns import strip_ws
 from mutscape.operators import structures as st
 from mutscape.operators.ranking import global_rank, select_extremes, selection_order
+from mutscape.session import materialize
 from mutscape.sources import sinks
 from mutscape.sources.binding import overview_ingest
 from mutscape.sources.fasta import ingest_proteins
 from mutscape.sources.pdb import parse_atoms, structure_catalog
-from mutscape.sources.scores import current_scores, quarantine
-from mutscape.session import materialize
+from mutscape.sources.scores import CURRENT_COLUMNS, SCORE_COLUMNS, latest_per_variant, with_reason
 
 SCORE_COLS = ["protein_id", "position", "wt_aa", "mut_aa", "mutation", "saprot_score"]
 METRICS = [*[f"{lig}_Binding" for lig in LIGANDS], "Length", "pLDDT", "pTM"]
@@ -69,6 +71,9 @@ def validated_proteins(
     ).unionByName(mismatch.select("protein_id", "protein_ord", F.lit("length_mismatch").alias("reason")))
     if out_dir is not None:
         offenders.write.mode("overwrite").parquet(f"{out_dir}/offenders")
+        offenders = proteins.sparkSession.read.parquet(f"{out_dir}/offenders")
+    else:
+        offenders = materialize(offenders, "offenders")
     if strict:
         return proteins, offenders
     return proteins.join(offenders.select("protein_id"), "protein_id", "left_anti"), offenders
@@ -139,11 +144,16 @@ def run_prioritize(
     """
     all_proteins = ingest_proteins(fasta_lines)
     proteins, offenders = validated_proteins(all_proteins, pdb_lines, strict, chain, out_dir)
-    quarantine(score_rows, all_proteins).write.mode("overwrite").parquet(f"{out_dir}/scores/quarantine")
-    current = current_scores(score_rows, all_proteins)
+    checked = with_reason(score_rows, all_proteins).persist(StorageLevel.MEMORY_AND_DISK)
+    checked.filter(F.col("reason").isNotNull()).select(*SCORE_COLUMNS, "reason").write.mode("overwrite").parquet(
+        f"{out_dir}/scores/quarantine"
+    )
+    valid = checked.filter(F.col("reason").isNull()).withColumn("mutation", F.upper(strip_ws("mutation"))).drop("reason")
+    current = latest_per_variant(valid).select(*CURRENT_COLUMNS)
     if not strict:
         current = current.join(offenders.select("protein_id"), "protein_id", "left_anti")
     current.write.mode("overwrite").parquet(f"{out_dir}/scores/current")
+    checked.unpersist()
     current = current.sparkSession.read.parquet(f"{out_dir}/scores/current")
     ranked = global_rank(current, proteins)
     selected = materialize(select_extremes(current, proteins, n), "selected")

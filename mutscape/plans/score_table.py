@@ -21,6 +21,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
+from pyspark.storagelevel import StorageLevel
 
 from mutscape.functions.columns import strip_ws
 from mutscape.session import new_scratch_path
@@ -51,7 +52,9 @@ def merge_daily_batches(score_rows: DataFrame, proteins: DataFrame, table_dir: s
         pending = pending.filter(~F.col("day").isin(sorted(done)))
     days = [r.day for r in pending.select("day").distinct().collect()]
     if days:
-        checked = with_reason(pending, proteins)
+        # Two consumers (quarantine and deltas) share one validation pass; lost cached
+        # partitions are recomputed from the lineage.
+        checked = with_reason(pending, proteins).persist(StorageLevel.MEMORY_AND_DISK)
         checked.filter(F.col("reason").isNotNull()).select(*SCORE_COLUMNS, "reason", "day") \
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("day").parquet(f"{table_dir}/quarantine")

@@ -112,14 +112,17 @@ def ingest_proteins(lines: DataFrame, require_records: bool = True) -> DataFrame
     materialised in the scratch folder, so later jobs read it without re-parsing.
     """
     classified = classify_lines(lines)
-    check_headers(classified)
     records = records_from_classified(classified)
     proteins = dedup_records(records)
-    if require_records and not proteins.limit(1).collect():
-        raise FastaError("no FASTA record found")
     ranked = global_row_number(
         proteins, ["first_file", "first_line"], "protein_ord", name="proteins"
     )
+    # The checks read the small stored protein table, not the line table again.
+    bad = ranked.filter(F.col("protein_id") == "").select("first_file", "first_line").limit(1).collect()
+    if bad:
+        raise FastaError(f"FASTA header without id at {bad[0].first_file}:{bad[0].first_line}")
+    if require_records and not ranked.limit(1).collect():
+        raise FastaError("no FASTA record found")
     return ranked.select("protein_id", "sequence", "protein_ord")
 
 
