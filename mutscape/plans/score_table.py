@@ -5,13 +5,14 @@ Layout under ``table_dir``:
 ``deltas/day=<date>/``   the batch's validated rows, reduced to the latest row per variant
 ``quarantine/day=<date>/`` the batch's invalid rows with their reason
 ``applied/day=<date>/``  a one-row marker written after both folders above are complete
+``snapshots/snapshot=<n>/`` and ``snapshot_days/`` a compacted copy of the table and the days it holds
 
 Applying a batch costs work proportional to the batch, not to the table. The current
 table is the latest row per variant over all deltas (a max-of-struct aggregation, which
 combines map-side). Because "latest wins" is idempotent and order-free, applying a batch
 twice, or redoing a batch interrupted half-way (its folders are overwritten), leaves the
-table as if each batch had been applied once. :func:`compact` folds the deltas into one
-snapshot when they grow numerous.
+table as if each batch had been applied once. :func:`compact` folds the applied deltas
+into a snapshot when they grow numerous; reads then take the snapshot plus newer deltas.
 """
 
 from __future__ import annotations
@@ -71,20 +72,49 @@ def merge_daily_batches(score_rows: DataFrame, proteins: DataFrame, table_dir: s
     return current(spark, table_dir)
 
 
+def _latest_snapshot(spark: SparkSession, table_dir: str):
+    """The newest snapshot's id and the days folded into it, or (None, set())."""
+    try:
+        folded = spark.read.parquet(f"{table_dir}/snapshot_days").select("snapshot", "day").collect()
+    except AnalysisException:
+        return None, set()
+    if not folded:
+        return None, set()
+    latest = max(r.snapshot for r in folded)
+    return latest, {r.day for r in folded if r.snapshot == latest}
+
+
 def current(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current score per variant over the applied batches (and any compacted snapshot)."""
-    done = applied_days(spark, table_dir)
-    deltas = spark.read.parquet(f"{table_dir}/deltas").filter(F.col("day").isin(sorted(done)))
-    return latest_per_variant(deltas.drop("day")).select(*CURRENT_COLUMNS)
+    """The current score per variant: the newest snapshot plus the applied deltas it lacks."""
+    return _current_full(spark, table_dir).select(*CURRENT_COLUMNS)
+
 
+def compact(spark: SparkSession, table_dir: str) -> int:
+    """Fold every applied day into a new snapshot, so reads stop scanning old deltas.
 
-def compact(spark: SparkSession, table_dir: str) -> str:
-    """Fold all applied deltas into one snapshot folder and return its path."""
+    The snapshot holds the full winning rows, so it can stand in for the deltas it folds;
+    its folded days are recorded after the rows are complete. Returns the snapshot id.
+    Nothing is deleted: older snapshots and deltas stay in place.
+    """
+    done = applied_days(spark, table_dir)
+    previous, _ = _latest_snapshot(spark, table_dir)
+    snapshot = (previous or 0) + 1
+    rows = _current_full(spark, table_dir)
+    rows.write.mode("overwrite").parquet(f"{table_dir}/snapshots/snapshot={snapshot}")
+    spark.createDataFrame([(snapshot, d) for d in sorted(done)], "snapshot int, day date").write.mode(
+        "overwrite"
+    ).parquet(f"{table_dir}/snapshot_days/part={snapshot}")
+    return snapshot
+
+
+def _current_full(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Like :func:`current` but keeping the winner-ordering columns needed for later merges."""
     done = applied_days(spark, table_dir)
-    deltas = spark.read.parquet(f"{table_dir}/deltas").filter(F.col("day").isin(sorted(done)))
-    path = f"{table_dir}/snapshots/upto={max(done)}"
-    latest_per_variant(deltas.drop("day")).write.mode("overwrite").parquet(path)
-    return path
+    snapshot, folded = _latest_snapshot(spark, table_dir)
+    deltas = spark.read.parquet(f"{table_dir}/deltas").filter(F.col("day").isin(sorted(done - folded))).drop("day")
+    if snapshot is not None:
+        deltas = spark.read.parquet(f"{table_dir}/snapshots/snapshot={snapshot}").unionByName(deltas)
+    return latest_per_variant(deltas)
 
 
 def score_table_merge(spark: SparkSession, tables_dir: str) -> DataFrame:

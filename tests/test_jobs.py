@@ -12,7 +12,7 @@ from mutscape.functions.alphabet import AMINO_ACIDS
 from mutscape.operators import score_stats as ss
 from mutscape.plans import queries as q
 from mutscape.plans.prioritize import MERGED_COLUMNS, ORIGINALS_ONLY_COLUMNS, run_prioritize
-from mutscape.plans.score_table import merge_daily_batches
+from mutscape.plans.score_table import compact, merge_daily_batches
 from mutscape.sources import fasta as fa
 from mutscape.sources import scores as sc
 from mutscape.sources import sinks
@@ -138,9 +138,12 @@ def test_merge_and_stream_equal_ingest_and_resume(spark, data_dir):
     days = sorted(r.d for r in rows.select(F.to_date("received_at").alias("d")).distinct().collect())
     first_half = rows.filter(F.to_date("received_at") <= F.lit(days[len(days) // 2]))
     merge_daily_batches(first_half, proteins, table_dir)
+    compact(spark, table_dir)
     done = sorted(tuple(r) for r in merge_daily_batches(rows, proteins, table_dir).collect())
     again = sorted(tuple(r) for r in merge_daily_batches(rows, proteins, table_dir).collect())
     assert done == expected and again == expected
+    compact(spark, table_dir)
+    assert sorted(tuple(r) for r in merge_daily_batches(rows, proteins, table_dir).collect()) == expected
 
     # Arrival files: the score rows split by day of receipt, written for this test.
     source = tempfile.mkdtemp(prefix="mutscape-arrivals-")
