@@ -73,11 +73,14 @@ def ordinal_within(
     order_cols: Sequence[Column | str],
     block: Column,
     out_col: str,
+    dtype: str = "int",
 ) -> DataFrame:
-    """1-based row number within each group by ``order_cols``.
+    """1-based row number within each group by ``order_cols``, as ``dtype``.
 
     ``block`` must be a column that never decreases along ``order_cols`` within a group
     (for example ``floor(res_seq / 4096)``); each window then covers one block only.
+    With no ``group_cols`` the numbering runs over the whole table; only the per-block
+    size table (one row per block) is then ordered in one window.
     """
     group_cols = list(group_cols)
     with_blk = df.withColumn("_blk", block)
@@ -93,7 +96,7 @@ def ordinal_within(
     )
     return (
         numbered.join(offsets, [*group_cols, "_blk"])
-        .withColumn(out_col, (F.col("_off") + F.col("_rn")).cast("int"))
+        .withColumn(out_col, (F.col("_off") + F.col("_rn")).cast(dtype))
         .drop("_blk", "_rn", "_off")
     )
 

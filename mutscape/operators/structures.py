@@ -117,6 +117,47 @@ def structure_aware_sequence(
     )
 
 
+def token_mask_stats(
+    residues: DataFrame,
+    tokens: DataFrame,
+    threshold: float = DEFAULT_MASK_THRESHOLD,
+    chain: str = "A",
+) -> DataFrame:
+    """Per protein: how many positions of its structure-aware sequence show no token, and why.
+
+    ``token_missing`` counts positions without a token letter (string absent, NULL or too
+    short), ``low_confidence`` the residues below ``threshold``, ``mask_hidden`` the
+    low-confidence residues that do have a token letter (what the mask alone hides) and
+    ``hidden`` every position shown as ``#`` with the mask on. The token string is taken
+    as :func:`structure_aware_sequence` takes it, so ``hidden`` equals the number of
+    substituted ``#`` in its masked ``token_seq``.
+
+    Only the token length is joined to the residue rows, and the counts are plain sums
+    that Spark combines map-side, so a protein with very many residues costs no more
+    than its share of rows.
+    """
+    tok_len = (
+        tokens.filter(F.col("chain") == F.lit(chain))
+        .groupBy("protein_id")
+        .agg(F.length(F.max("token_seq")).alias("_len"))
+    )
+    joined = residues.select("protein_id", "position", "plddt").join(tok_len, "protein_id", "left")
+    missing = F.col("_len").isNull() | (F.col("_len") < F.col("position"))
+    low = F.coalesce(F.col("plddt") < F.lit(threshold), F.lit(False))
+
+    def count_of(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("int")
+
+    agg = joined.groupBy("protein_id").agg(
+        F.count(F.lit(1)).cast("int").alias("residues"),
+        count_of(missing).alias("token_missing"),
+        count_of(low).alias("low_confidence"),
+        count_of(low & ~missing).alias("mask_hidden"),
+        count_of(low | missing).alias("hidden"),
+    )
+    return agg.withColumn("hidden_fraction", F.col("hidden") / F.col("residues"))
+
+
 def residue_counts(atoms: DataFrame) -> DataFrame:
     """Per (protein_id, chain) of model 1, the number of distinct (res_seq, ins_code)."""
     per_res = atoms.filter(F.col("model") == 1).select(

@@ -142,8 +142,18 @@ def score_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ss.score_coverage(proteins, current_of(spark, tables_dir, proteins))
 
 
+SCORE_CSV = "saprot_mut_effect.csv"
+SORTED_SCORE_CSV = "saprot_mut_effect.sorted.csv"
+
+
 def score_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write current scores as CSV in enumeration order and in score order."""
+    both, _ = write_score_csvs(spark, tables_dir)
+    return both
+
+
+def write_score_csvs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
+    """Both score CSVs in a fresh scratch folder; returns the lines table and the folder."""
     proteins = proteins_of(spark, tables_dir)
     current = current_of(spark, tables_dir, proteins, stored=True)
     keyed = current.select(*sc.CURRENT_COLUMNS[:6]).join(
@@ -155,10 +165,25 @@ def score_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     both = enum.join(ranked, ["protein_id", "position", "mut_aa"])
     cols = ["protein_id", "position", "wt_aa", "mut_aa", "mutation", "saprot_score"]
+    both = materialize(both.select(*cols, "enum_line", "sorted_line"), "score-csv-lines")
     out = new_scratch_path(spark, "score-csv")
-    sinks.write_ordered_csv(both, cols, ["enum_line"], f"{out}/saprot_mut_effect.csv")
-    sinks.write_ordered_csv(both, cols, ["sorted_line"], f"{out}/saprot_mut_effect.sorted.csv")
-    return both.select(*cols, "enum_line", "sorted_line")
+    sinks.write_ordered_csv(both, cols, ["enum_line"], f"{out}/{SCORE_CSV}")
+    sinks.write_ordered_csv(both, cols, ["sorted_line"], f"{out}/{SORTED_SCORE_CSV}")
+    return both, out
+
+
+def score_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write both score CSVs, read them back by header name and check every row and line.
+
+    One report row per file: rows written and read, and counts of missing, unexpected,
+    repeated, altered and misplaced rows; ``ok`` when all of those are zero.
+    """
+    both, out = write_score_csvs(spark, tables_dir)
+    reports = [
+        sc.compare_score_csv(both, sc.read_score_csv_in_order(spark, f"{out}/{name}"), line, name)
+        for name, line in [(SCORE_CSV, "enum_line"), (SORTED_SCORE_CSV, "sorted_line")]
+    ]
+    return reports[0].unionByName(reports[1])
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -313,6 +338,11 @@ def structure_aware_sequence(spark: SparkSession, tables_dir: str, mask: bool =
     )
 
 
+def structure_token_mask_stats(spark: SparkSession, tables_dir: str, threshold: float = 70.0) -> DataFrame:
+    """Per protein, structure tokens hidden because they are missing versus masked by confidence."""
+    return st.token_mask_stats(chain_a_of(spark, tables_dir), table(spark, tables_dir, "struct_tokens"), threshold)
+
+
 def missing_structures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Proteins without a structure file (the scoring run checks this and fails on any)."""
     return st.missing_structures(proteins_of(spark, tables_dir), structure_catalog(spark, tables_dir))

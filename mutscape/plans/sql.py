@@ -323,6 +323,18 @@ SELECT protein_id, string_agg(aa, '' ORDER BY position) AS structure_seq,
        string_agg(aa || tk, '' ORDER BY position) AS combined_seq
 FROM r GROUP BY protein_id"""
 
+STRUCTURE_TOKEN_MASK_STATS_SQL = f"""WITH {CHAIN_A_CTE},
+tok AS (SELECT protein_id, length(max(token_seq)) AS n FROM struct_tokens WHERE chain = 'A' GROUP BY protein_id),
+r AS (SELECT c.protein_id, (t.n IS NULL OR t.n < c.position) AS missing, coalesce(c.plddt < 70, false) AS low
+      FROM chain_res c LEFT JOIN tok t ON t.protein_id = c.protein_id)
+SELECT protein_id, CAST(count(*) AS INTEGER) AS residues,
+       CAST(count(*) FILTER (WHERE missing) AS INTEGER) AS token_missing,
+       CAST(count(*) FILTER (WHERE low) AS INTEGER) AS low_confidence,
+       CAST(count(*) FILTER (WHERE low AND NOT missing) AS INTEGER) AS mask_hidden,
+       CAST(count(*) FILTER (WHERE low OR missing) AS INTEGER) AS hidden,
+       count(*) FILTER (WHERE low OR missing) / count(*) AS hidden_fraction
+FROM r GROUP BY protein_id"""
+
 MISSING_STRUCTURES_SQL = f"""WITH {PROTEIN_CTES}
 SELECT protein_id, CAST(protein_ord AS BIGINT) AS protein_ord FROM proteins
 WHERE protein_id NOT IN (SELECT regexp_replace(file_name, '\\.pdb$', '') FROM pdb_lines WHERE file_name LIKE '%.pdb')"""

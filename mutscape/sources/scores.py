@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mutscape.functions.columns import is_canonical, mutation_label, strip_ws
+from mutscape.operators.ordering import ordinal_within
+from mutscape.session import materialize
 
 VARIANT_KEY = ["protein_id", "position", "mut_aa"]
 
@@ -133,7 +135,76 @@ def read_score_csv(spark: SparkSession, path: str) -> DataFrame:
     int, scores to double. Unparsable values raise (ANSI casts).
     """
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return cast_score_columns(raw)
+
+
+def cast_score_columns(raw: DataFrame) -> DataFrame:
+    """Cast the known numeric columns of a CSV read by name; other columns stay text."""
     casts = {"position": "int", "saprot_score": "double", "line_no": "long", "protein_ord": "long",
              "saprot_rank": "long", "selection_rank": "int"}
     cols = [F.col(c).cast(casts[c]).alias(c) if c in casts else F.col(c) for c in raw.columns]
     return raw.select(*cols)
+
+
+def read_score_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
+    """Read a score CSV folder by header name, adding ``file_line``: each row's 1-based place.
+
+    Part files count in name order and rows in file order, so ``file_line`` is the row's
+    line in the concatenated output (headers not counted). Within one input split rows
+    arrive in file order; splits are ordered by their start offset. The read positions are
+    stored once so the numbering is computed from fixed values, and rows are numbered per
+    split with a small per-split offset table, never in one window over all rows.
+    """
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    tagged = raw.select(
+        "*",
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_seq"),
+    )
+    stored = materialize(tagged, "score-csv-read")
+    numbered = ordinal_within(
+        stored, [], ["_file", "_split", "_seq"], F.struct("_file", "_split"), "file_line", dtype="long"
+    )
+    return cast_score_columns(numbered.drop("_file", "_split", "_seq"))
+
+
+def compare_score_csv(expected: DataFrame, back: DataFrame, line_col: str, file_label: str) -> DataFrame:
+    """One report row comparing a written score table with the rows read back from its CSV.
+
+    ``expected`` holds the six score columns and ``line_col``, the line each row was
+    written at; ``back`` holds the rows read back with ``file_line``. Rows are matched by
+    variant. A variant read more than once counts as ``repeated`` and is compared through
+    its first copy; ``missing`` rows were written but not read, ``unexpected`` ones read but
+    not written; ``value_mismatches`` differ in a letter, label or score and
+    ``order_mismatches`` were read at another line than they were written at.
+    """
+    values = ["wt_aa", "mutation", "saprot_score"]
+    exp = expected.select(*VARIANT_KEY, *values, F.col(line_col).alias("_want"))
+    got = back.groupBy(*VARIANT_KEY).agg(
+        F.count(F.lit(1)).alias("_copies"),
+        F.min(F.struct("file_line", *values)).alias("_b"),
+    )
+    joined = exp.join(got, VARIANT_KEY, "full")
+    both = F.col("_want").isNotNull() & F.col("_copies").isNotNull()
+    same = F.lit(True)
+    for c in values:
+        same = same & F.col(c).eqNullSafe(F.col(f"_b.{c}"))
+
+    def count_of(cond: Column) -> Column:
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    report = joined.agg(
+        F.count("_want").cast("long").alias("rows_written"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("long").alias("rows_read"),
+        count_of(F.col("_copies").isNull()).alias("missing"),
+        count_of(F.col("_want").isNull()).alias("unexpected"),
+        F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("long").alias("repeated"),
+        count_of(both & ~same).alias("value_mismatches"),
+        count_of(both & (F.col("_b.file_line") != F.col("_want"))).alias("order_mismatches"),
+    )
+    faults = ["missing", "unexpected", "repeated", "value_mismatches", "order_mismatches"]
+    clean = F.lit(True)
+    for c in faults:
+        clean = clean & (F.col(c) == 0)
+    return report.select(F.lit(file_label).alias("file"), "rows_written", "rows_read", *faults, clean.alias("ok"))
