@@ -117,11 +117,14 @@ def ingest_proteins(lines: DataFrame, require_records: bool = True) -> DataFrame
     ranked = global_row_number(
         proteins, ["first_file", "first_line"], "protein_ord", name="proteins"
     )
-    # The checks read the small stored protein table, not the line table again.
-    bad = ranked.filter(F.col("protein_id") == "").select("first_file", "first_line").limit(1).collect()
-    if bad:
-        raise FastaError(f"FASTA header without id at {bad[0].first_file}:{bad[0].first_line}")
-    if require_records and not ranked.limit(1).collect():
+    # Both checks read the stored protein table (not the line table again) in one job.
+    check = ranked.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min(F.when(F.col("protein_id") == "", F.struct("first_file", "first_line"))).alias("bad"),
+    ).collect()[0]
+    if check.bad is not None:
+        raise FastaError(f"FASTA header without id at {check.bad.first_file}:{check.bad.first_line}")
+    if require_records and check.n == 0:
         raise FastaError("no FASTA record found")
     return ranked.select("protein_id", "sequence", "protein_ord")
 
