@@ -54,3 +54,16 @@ def test_score_merge_combines_map_side(spark, data_dir):
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("simple")
     )
     assert text.count("partial_max") >= 1
+
+
+def test_csv_round_trip_sends_only_small_tables_to_one_task(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    lines = plan_of(q.score_csv_roundtrip(spark, tables)).split("\n")
+    singles = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert singles
+    for i in singles:
+        child = lines[i + 1]
+        # Either the per-split size table or the partial report counts, never score rows.
+        assert "_blk" in child or "partial_" in child, child
+        carried = child.split("output=[")[-1]
+        assert "saprot_score" not in carried and "protein_id" not in carried, child
