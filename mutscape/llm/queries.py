@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mutscape.llm import language, secrets, toxicity
+from mutscape.llm import decontaminate, jaccard, language, secrets, toxicity
 from mutscape.llm.common import crc_remainder
 
 
@@ -51,3 +51,22 @@ def secrets_in_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(base, 256).alias("base_sha256"),
         _joined(F.col("spans")).alias("spans"),
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose sets of three-word shingles agree in nine of ten members."""
+    return jaccard.similar_texts(_table(spark, folder, "documents"), words=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Find passages of ten words that documents share with benchmark items."""
+    found = decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+        "near_items",
+    )
