@@ -57,6 +57,20 @@ def scan_texts(
     return chosen.mapInArrow(run, out_schema)
 
 
+def map_texts(df: DataFrame, text_col: str, mapper: Callable[[], Callable[[list[str | None]], list[str | None]]]) -> DataFrame:
+    """The input with its text column rewritten; all other columns and all rows stay."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        change = None
+        for whole in batches:
+            change = change or mapper()
+            for part in text_blocks(whole, text_col):
+                texts = pa.array(change(part.column(text_col).to_pylist()), pa.string())
+                yield part.set_column(part.schema.get_field_index(text_col), text_col, texts)
+
+    return df.mapInArrow(run, df.schema)
+
+
 def hash_share(key: Column, share: Column | float, salt: str) -> Column:
     """True for about ``share`` of all keys, always the same ones."""
     return F.pmod(F.xxhash64(F.lit(salt), key), F.lit(1_000_000)) < F.lit(1_000_000) * share

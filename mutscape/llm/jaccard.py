@@ -14,10 +14,12 @@ No link between groups is lost, because groups are only merged along verified li
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutscape.llm.common import text_blocks
@@ -45,12 +47,12 @@ def similar_texts(
     none, ``component_id`` is null.
     """
     docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    rows = materialize(_prefixes(docs, words, percent), "prefixes")
-    nodes = rows.where("n > 0").groupBy("node").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), *[F.first(f"p{i}").alias(f"p{i}") for i in range(len(ORDERS))]
-    )
+    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, words))
+    read = lambda rows, orders, whole: rows.mapInArrow(*_reader(rows, frequent, words, percent, orders, whole))
+    rows = materialize(read(docs, ORDERS[:1], False), "prefixes")
+    nodes = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("p0").alias("p0"))
     nodes = materialize(nodes, "nodes")
-    links = _links(docs, nodes, words, percent)
+    links = _links(nodes, lambda pairs: _verified(docs, nodes, pairs, read, percent), percent)
     groups = connected_components(links)
     named = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
@@ -70,10 +72,6 @@ def keep_one_of_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     return df.join(extra, id_col, "left_anti")
 
 
-def _prefix_sizes(n: np.ndarray, percent: int) -> np.ndarray:
-    return n - -(-percent * n // 100) + 1
-
-
 def _frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """The shingles that most texts share, as rows of shingle and logarithm of its count."""
 
@@ -100,46 +98,47 @@ def _frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     return found.sort_values("shingle").to_numpy(np.int64).reshape(-1, 2)
 
 
-def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Each row's id, set size, node (a hash of the set) and prefix under each order."""
-    frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, words))
+def _prefix(order: np.ndarray, start: int, size: int, kept: int) -> np.ndarray:
+    """Where the first ``kept`` shingles of a set stand, under an order given by numbers."""
+    return start + (np.argpartition(order[start : start + size], kept - 1)[:kept] if kept < size else np.arange(size))
+
+
+def _reader(docs: DataFrame, frequent: Broadcast, words: int, percent: int, orders: tuple[int, ...], whole: bool):
+    """A function over batches, and its columns: each row's id, set size and node (a hash of
+    the set), its prefix under each order and, if wanted, the whole set."""
+    prefixes = [f"p{i}" for i in range(len(orders))]
 
     def run(batches):
         hasher, table = WordHasher(), frequent.value
-        for batch in batches:
-            for part in text_blocks(batch, "text"):
-                sets = hasher.shingles(part.column("text").to_pylist(), words)
-                sizes = np.array([len(s) for s in sets], np.int64)
-                flat = np.concatenate([*sets, np.zeros(0, np.uint64)])
-                at = np.searchsorted(table[:, 0], flat.view(np.int64))
-                at[at == len(table)] = 0
-                level = np.where(table[at, 0] == flat.view(np.int64), table[at, 1], 0) if len(table) else np.zeros(len(flat), np.int64)
-                ends = np.cumsum(sizes)
-                keep = np.where(sizes > 0, _prefix_sizes(sizes, percent), 0)
-                nodes = [int(mix(np.bitwise_xor.reduce(mix(s)) + s.sum(dtype=np.uint64, keepdims=True))[0]) if len(s) else 0 for s in sets]
-                columns = []
-                for seed in ORDERS:
-                    order = mix(flat ^ np.uint64(seed)) >> np.uint64(8) | (np.minimum(level, 127).astype(np.uint64) << np.uint64(56))
-                    picked = [
-                        a + np.argpartition(order[a : a + n], k - 1)[:k] if k < n else np.arange(a, a + n)
-                        for a, n, k in zip((ends - sizes).tolist(), sizes.tolist(), keep.tolist())
-                    ]
-                    values = flat[np.concatenate([*picked, np.zeros(0, np.int64)]).astype(np.int64)].view(np.int64)
-                    offsets = np.r_[0, np.cumsum(keep)].astype(np.int32)
-                    columns.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(values)))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(sizes), pa.array(np.array(nodes, np.uint64).view(np.int64)), *columns],
-                    names=["id", "n", "node", *(f"p{i}" for i in range(len(ORDERS)))],
-                )
-
-    prefixes = ", ".join(f"p{i} array<long>" for i in range(len(ORDERS)))
-    return docs.mapInArrow(run, f"id {dict(docs.dtypes)['id']}, n long, node long, {prefixes}")
-
-
-def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+        for part in (part for batch in batches for part in text_blocks(batch, "text")):
+            sets = hasher.shingles(part.column("text").to_pylist(), words)
+            sizes = np.array([len(s) for s in sets], np.int64)
+            starts = np.r_[0, np.cumsum(sizes)]
+            flat = np.concatenate([*sets, np.zeros(0, np.uint64)])
+            level = np.zeros(len(flat), np.uint64)
+            if len(table):
+                at = np.minimum(np.searchsorted(table[:, 0], flat.view(np.int64)), len(table) - 1)
+                level = np.where(table[at, 0] == flat.view(np.int64), table[at, 1], 0).astype(np.uint64)
+            keep = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
+            nodes = [mix(s.sum(dtype=np.uint64, keepdims=True) + np.bitwise_xor.reduce(mix(s)))[0] if len(s) else 0 for s in sets]
+            columns = [part.column("id"), pa.array(sizes), pa.array(np.array(nodes, np.uint64).view(np.int64))]
+            for seed in orders:
+                order = (mix(flat ^ np.uint64(seed)) >> np.uint64(8)) | (level << np.uint64(56))
+                chosen = [_prefix(order, *x) for x in zip(starts.tolist(), sizes.tolist(), keep.tolist())]
+                values = flat[np.concatenate([*chosen, np.zeros(0, np.int64)])].view(np.int64)
+                columns.append(pa.ListArray.from_arrays(np.r_[0, np.cumsum(keep)].astype(np.int32), pa.array(values)))
+            if whole:
+                columns.append(pa.ListArray.from_arrays(starts.astype(np.int32), pa.array(flat.view(np.int64))))
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "node", *prefixes, *["shingles"] * whole])
+
+    lists = "".join(f", {name} array<long>" for name in [*prefixes, *["shingles"] * whole])
+    return run, f"id {dict(docs.dtypes)['id']}, n long, node long{lists}"
+
+
+def _links(nodes: DataFrame, verified: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links (a, b) that connect the nodes exactly as all similar pairs do."""
     postings = nodes.select("node", "n", F.explode("p0").alias("token"))
-    shared = postings.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y")
+    shared = postings.groupBy("token").agg(F.count("*").alias("k")).where("k > 1")
     # Two similar sets are in the same or in neighbouring size classes, so in a common cell.
     size_class = F.floor(F.log("n") / math.log(100 / (percent - 0.01))).cast("int")
     cells = materialize(
@@ -157,58 +156,46 @@ def _links(docs: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataF
 
     first = cells.groupBy(*key).agg(F.min(F.struct("node", "n")).alias("m"))
     first = first.select(*key, F.col("m.node").alias("other"), F.col("m.n").alias("other_n"))
-    near = materialize(_verified(docs, nodes, candidates(cells, first, F.col("node") != F.col("other")), words, percent), "near")
+    near = materialize(verified(candidates(cells, first, F.col("node") != F.col("other"))), "near")
 
     groups = connected_components(near)
-    grouped = cells.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    grouped = materialize(grouped, "grouped")
-    counts = grouped.groupBy(*key, "component").agg(F.count("*").alias("k"))
-    largest = counts.groupBy(*key).agg(F.max(F.struct("k", "component")).alias("m"), F.count("*").alias("groups"))
-    mixed = grouped.join(largest.where("groups > 1").select(*key, F.col("m.component").alias("largest")), key)
-    others = mixed.select(*key, F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
-    rest = candidates(mixed.where("component <> largest"), others, F.col("component") != F.col("other_component"))
-    return near.union(_verified(docs, nodes, rest, words, percent))
+    groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component")
+    grouped = cells.join(groups, "node", "left").withColumn(
+        "group", F.struct(F.coalesce("members", F.lit(1)).alias("members"), F.coalesce("component", "node").alias("component"))
+    )
+    grouped = materialize(grouped.select(*key, "node", "n", "group"), "grouped")
+    ends = grouped.groupBy(*key).agg(F.min("group").alias("smallest"), F.max("group").alias("largest")).where("smallest <> largest")
+    mixed = materialize(grouped.join(ends.select(*key, "largest"), key), "mixed")
+    others = mixed.select(*key, F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
+    rest = candidates(mixed.where("group <> largest"), others, F.col("group") != F.col("other_group"))
+    return near.union(verified(rest))
 
 
-def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, read: Callable, percent: int) -> DataFrame:
     """Those candidate pairs that are similar: first by the other orders, then by whole sets."""
-    for side in ("a", "b"):
-        more = [F.col(f"p{i}").alias(f"{side}{i}") for i in range(1, len(ORDERS))]
-        pairs = pairs.join(nodes.select(F.col("node").alias(side), F.col("id").alias(f"{side}_id"), *more), side)
-    for i in range(1, len(ORDERS)):
-        pairs = pairs.where(F.arrays_overlap(f"a{i}", f"b{i}"))
-    pairs = materialize(pairs.select("a", "b", "a_id", "b_id"), "pairs")
-
-    wanted = pairs.select(F.col("a_id").alias("id")).union(pairs.select("b_id")).distinct()
-    sets = materialize(_sets(docs.join(wanted, "id"), words), "sets")
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("shingles").alias(f"{side}_set")), side)
+    pairs = materialize(pairs, "pairs")
+    wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "id"), "node")
+    texts = docs.join(wanted.select("id"), "id")
+    sets = materialize(read(texts, ORDERS[1:], True), "sets")
+    orders = [f"p{i}" for i in range(len(ORDERS) - 1)]
+
+    def attach(pairs: DataFrame, columns: list[str]) -> DataFrame:
+        for side in ("a", "b"):
+            own = sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns])
+            pairs = pairs.join(own, side)
+        return pairs
+
+    for name in orders:
+        pairs = attach(pairs, [name]).where(F.arrays_overlap(f"a_{name}", f"b_{name}")).select("a", "b")
 
     def compare(batches):
         for batch in batches:
             kept = []
-            left, right = batch.column("a_set"), batch.column("b_set")
+            left, right = batch.column("a_shingles"), batch.column("b_shingles")
             for i in range(len(batch)):
                 x, y = (side[i].values.to_numpy(zero_copy_only=False) for side in (left, right))
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 kept.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return pairs.select("a", "b", "a_set", "b_set").mapInArrow(compare, "a long, b long").distinct()
-
-
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """Each text's node and its whole set of shingles."""
-
-    def run(batches):
-        hasher = WordHasher()
-        for batch in batches:
-            for part in text_blocks(batch, "text"):
-                sets = [s for s in hasher.shingles(part.column("text").to_pylist(), words) if len(s)]
-                nodes = [int(mix(np.bitwise_xor.reduce(mix(s)) + s.sum(dtype=np.uint64, keepdims=True))[0]) for s in sets]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(nodes, np.uint64).view(np.int64)), pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))],
-                    names=["node", "shingles"],
-                )
-
-    return docs.select("text").mapInArrow(run, "node long, shingles array<long>")
+    return attach(pairs, ["shingles"]).mapInArrow(compare, "a long, b long").distinct()

@@ -5,10 +5,12 @@ Each takes a session and the folder that holds the tables as ``<name>.parquet``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mutscape.llm import decontaminate, jaccard, language, secrets, toxicity
+from mutscape.llm import decontaminate, jaccard, language, pieces, secrets, toxicity
 from mutscape.llm.common import crc_remainder
 
 
@@ -70,3 +72,12 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "near_items",
     )
+
+
+def pieces_of_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model and check that decoding gives it back.
+
+    The model defaults to ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
+    """
+    model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return pieces.encode_texts(_table(spark, folder, "documents"), model_file)

@@ -17,7 +17,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mutscape.llm.common import scan_texts
+from mutscape.llm.common import map_texts, scan_texts
 
 
 class Rule(NamedTuple):
@@ -181,6 +181,26 @@ def matching_rows(query: tuple, postings: dict[bytes, np.ndarray], n_rows: int)
     return rows
 
 
+def finder(rules: tuple[Rule, ...]):
+    """A function from texts to each one's (start, number of the rule, end), in this order."""
+    queries = [trigram_query(rule.pattern, rule.flags) for rule in rules]
+    compiled = [re.compile(rule.pattern, rule.flags) for rule in rules]
+    index = TrigramIndex(queries)
+
+    def find(texts: list[str | None]) -> list[list[tuple[int, int, int]]]:
+        texts = [t or "" for t in texts]
+        postings = index.postings([t.encode() for t in texts])
+        found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
+        for number, (rule, query, regex) in enumerate(zip(rules, queries, compiled)):
+            for row in matching_rows(query, postings, len(texts)).tolist():
+                for m in regex.finditer(texts[row]):
+                    if m.end(rule.group) - m.start(rule.group) >= rule.least:
+                        found[row].append((m.start(), number, m.end()))
+        return [sorted(row) for row in found]
+
+    return find
+
+
 def find_secrets(
     df: DataFrame,
     id_col: str = "doc_id",
@@ -195,22 +215,8 @@ def find_secrets(
     """
 
     def scorer():
-        queries = [trigram_query(rule.pattern, rule.flags) for rule in rules]
-        compiled = [re.compile(rule.pattern, rule.flags) for rule in rules]
-        index = TrigramIndex(queries)
-
-        def score(texts):
-            texts = [t or "" for t in texts]
-            postings = index.postings([t.encode() for t in texts])
-            found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-            for number, (rule, query, regex) in enumerate(zip(rules, queries, compiled)):
-                for row in matching_rows(query, postings, len(texts)).tolist():
-                    for m in regex.finditer(texts[row]):
-                        if m.end(rule.group) - m.start(rule.group) >= rule.least:
-                            found[row].append((m.start(), number, m.end()))
-            return {"spans": [[(f"{rules[k].kind}:{a}:{b}") for a, k, b in sorted(row)] for row in found]}
-
-        return score
+        find = finder(rules)
+        return lambda texts: {"spans": [[f"{rules[k].kind}:{a}:{b}" for a, k, b in row] for row in find(texts)]}
 
     raw = scan_texts(df, {"id": id_col, "text": text_col}, "spans array<string>", scorer)
     part = lambda span, i: F.split_part(span, F.lit(":"), F.lit(i))
@@ -223,15 +229,25 @@ def find_secrets(
     return raw.select(F.col("id").alias(id_col), spans.alias("spans"))
 
 
-def redact_secrets(text: F.Column, spans: F.Column, mark: str = "[secret]") -> F.Column:
-    """The text with each span replaced by ``mark``; overlapping spans become one mark."""
-    start = F.struct(F.lit("").alias("done"), F.lit(0).cast("long").alias("at"))
+def redact_secrets(
+    df: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, mark: str = "[secret]"
+) -> DataFrame:
+    """The input with every secret in its texts replaced by ``mark``; other columns stay.
+
+    Secrets that overlap or touch become one mark. Null texts stay null.
+    """
+
+    def mapper():
+        find = finder(rules)
+
+        def redacted(text, spans):
+            done, at = [], 0
+            for start, _, end in spans:
+                if start > at or not done:
+                    done += [text[at:start], mark]
+                at = max(at, end)
+            return "".join(done) + text[at:] if spans else text
 
-    def step(state, span):
-        fresh = span["start"] >= state["at"]
-        gap = F.substring(text, (state["at"] + 1).cast("int"), (span["start"] - state["at"]).cast("int"))
-        done = F.when(fresh, F.concat(state["done"], gap, F.lit(mark))).otherwise(state["done"])
-        return F.struct(done.alias("done"), F.greatest(state["at"], span["end"]).alias("at"))
+        return lambda texts: [redacted(t, spans) for t, spans in zip(texts, find(texts))]
 
-    rest = lambda s: F.concat(s["done"], F.substring(text, (s["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    return map_texts(df, text_col, mapper)
