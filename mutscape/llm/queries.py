@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mutscape.llm import decontaminate, jaccard, language, pieces, secrets, toxicity
+from mutscape.llm import decontaminate, jaccard, language, main_text, neighbours, pieces, quality, secrets, token_counts, toxicity
 from mutscape.llm.common import crc_remainder
 
 
@@ -81,3 +81,29 @@ def pieces_of_documents(spark: SparkSession, folder: str, model_file: str | None
     """
     model_file = model_file or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return pieces.encode_texts(_table(spark, folder, "documents"), model_file)
+
+
+def main_text_of_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every web page."""
+    return main_text.extract_main_text(_table(spark, folder, "pages"))
+
+
+def tokens_of_documents(spark: SparkSession, folder: str, rank_file: str | None = None) -> DataFrame:
+    """Count every document's tokens before and after its secrets are hidden.
+
+    The vocabulary defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    return token_counts.count_tokens(_table(spark, folder, "documents"), rank_file, secrets.redactions)
+
+
+def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a scorer learnt from rules of thumb alone."""
+    docs = _table(spark, folder, "documents")
+    found = quality.score_quality(docs, quality.learn_quality(docs))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -229,25 +229,41 @@ def find_secrets(
     return raw.select(F.col("id").alias(id_col), spans.alias("spans"))
 
 
+def redactions(rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, mark: str = "[secret]"):
+    """A function from texts to each one's edits (start, end, mark) that hide its secrets.
+
+    Secrets that overlap or touch become one mark.
+    """
+    find = finder(rules)
+
+    def merged(spans):
+        edits: list[tuple[int, int, str]] = []
+        for start, _, end in spans:
+            if edits and start <= edits[-1][1]:
+                edits[-1] = (edits[-1][0], max(end, edits[-1][1]), mark)
+            else:
+                edits.append((start, end, mark))
+        return edits
+
+    return lambda texts: [merged(spans) for spans in find(texts)]
+
+
 def redact_secrets(
     df: DataFrame, text_col: str = "text", rules: tuple[Rule, ...] = BASE_RULES + MORE_RULES, mark: str = "[secret]"
 ) -> DataFrame:
     """The input with every secret in its texts replaced by ``mark``; other columns stay.
 
-    Secrets that overlap or touch become one mark. Null texts stay null.
+    Null texts stay null.
     """
 
     def mapper():
-        find = finder(rules)
+        find = redactions(rules, mark)
 
-        def redacted(text, spans):
-            done, at = [], 0
-            for start, _, end in spans:
-                if start > at or not done:
-                    done += [text[at:start], mark]
-                at = max(at, end)
-            return "".join(done) + text[at:] if spans else text
+        def redacted(text, edits):
+            for start, end, new in reversed(edits):
+                text = text[:start] + new + text[end:]
+            return text
 
-        return lambda texts: [redacted(t, spans) for t, spans in zip(texts, find(texts))]
+        return lambda texts: [redacted(*x) for x in zip(texts, find(texts))]
 
     return map_texts(df, text_col, mapper)
