@@ -78,7 +78,8 @@ def ordinal_within(
     """1-based row number within each group by ``order_cols``, as ``dtype``.
 
     ``block`` must be a column that never decreases along ``order_cols`` within a group
-    (for example ``floor(res_seq / 4096)``); each window then covers one block only.
+    (for example ``floor(res_seq / 4096)``) and is never null; each window then covers one
+    block only.
     With no ``group_cols`` the numbering runs over the whole table; only the per-block
     size table (one row per block) is then ordered in one window.
     """

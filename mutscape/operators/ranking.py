@@ -33,9 +33,6 @@ SELECTED_SCHEMA = T.StructType(
     ]
 )
 
-# Up to this many rows per tail, the selected rows are broadcast to the protein table.
-BROADCAST_TAIL_LIMIT = 100_000
-
 
 def order_low() -> list[Column]:
     return [
@@ -91,8 +88,7 @@ def select_extremes(scores: DataFrame, proteins: DataFrame, n: int = 10) -> Data
         _tail(keyed, n, HIGH_GROUP, order_high())
     )
     seqs = proteins.select("protein_id", "sequence")
-    tails_side = F.broadcast(tails) if n <= BROADCAST_TAIL_LIMIT else tails
-    joined = seqs.join(tails_side, "protein_id")
+    joined = seqs.join(tails, "protein_id")
     mid = mutant_id("protein_id", "mutation", "selection_group")
     return joined.select(
         *SCORE_COLS,

@@ -197,7 +197,8 @@ def run_score_agreement(valid: DataFrame) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("shared"),
         F.avg(diff).alias("mean_abs_diff"),
         F.max(diff).alias("max_abs_diff"),
-        F.corr("sa", "sb").alias("pearson"),
+        # Null where all of a run's shared scores are equal, or where there is only one.
+        F.try_divide(F.covar_pop("sa", "sb"), F.stddev_pop("sa") * F.stddev_pop("sb")).alias("pearson"),
     )
 
 

@@ -14,7 +14,8 @@ RESIDUE_BLOCK = 4096
 
 def _residue_ordinal(residues: DataFrame, group_cols: list[str]) -> DataFrame:
     """Number residues 1, 2, ... per group by res_seq then insertion code (blank first)."""
-    block = F.floor(F.col("res_seq") / F.lit(RESIDUE_BLOCK)).cast("long")
+    # Residues whose number can't be read come first, in a block of their own.
+    block = F.coalesce(F.floor(F.col("res_seq") / F.lit(RESIDUE_BLOCK)).cast("long"), F.lit(-(1 << 40)))
     return ordinal_within(
         residues, group_cols, [F.col("res_seq").asc_nulls_first(), "ins_code"], block, "position"
     )
@@ -28,7 +29,7 @@ def chain_residues(atoms: DataFrame, chain: str = "A") -> DataFrame:
     """
     sel = atoms.filter((F.col("model") == 1) & (F.col("chain") == F.lit(chain)))
     residues = sel.groupBy("protein_id", "res_seq", "ins_code").agg(
-        F.min_by("res_name", "serial").alias("res_name"),
+        F.min_by("res_name", F.struct(F.coalesce("serial", F.lit((1 << 31) - 1)), "res_name")).alias("res_name"),
         F.avg("plddt").alias("plddt"),
         F.count(F.lit(1)).cast("int").alias("n_atoms"),
     )

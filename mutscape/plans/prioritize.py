@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from mutscape.functions.alphabet import BINDING_COLUMNS, LIGANDS, LOW_GROUP
 from mutscape.functions.columns import strip_ws
@@ -103,17 +102,18 @@ def merge_results(
     selection and mutant binding plus mutant-minus-original deltas.
 
     The original metrics join is a many-to-one equi-join on protein_id; the selection side
-    holds at most 2N rows and is broadcast. A variant in both tails yields two rows.
+    holds at most 2N rows. A variant in both tails yields two rows.
     """
     original = prefixed_metrics(overview, "original", "protein_id")
     merged = ranked.select(*SCORE_COLS, "saprot_rank").join(original, "protein_id", "left")
     if selected is None:
         return merged.select(*ORIGINALS_ONLY_COLUMNS)
-    mutant = prefixed_metrics(overview, "mutant", "gpsite_id")
-    sel = F.broadcast(selected).select(
+    wanted = overview.join(selected.select(F.col("gpsite_id").alias("seq_id")).distinct(), "seq_id")
+    mutant = prefixed_metrics(wanted, "mutant", "gpsite_id")
+    sel = selected.select(
         "protein_id", "position", "mut_aa", "selection_group", "selection_rank", "gpsite_id"
     ).join(mutant, "gpsite_id", "left").withColumnRenamed("gpsite_id", "gpsite_mutant_id")
-    merged = merged.join(F.broadcast(sel), ["protein_id", "position", "mut_aa"], "left")
+    merged = merged.join(sel, ["protein_id", "position", "mut_aa"], "left")
     deltas = [
         (F.col(f"mutant_{lig}_Binding") - F.col(f"original_{lig}_Binding")).alias(f"delta_{lig}_Binding")
         for lig in LIGANDS
@@ -144,7 +144,7 @@ def run_prioritize(
     """
     all_proteins = ingest_proteins(fasta_lines)
     proteins, offenders = validated_proteins(all_proteins, pdb_lines, strict, chain, out_dir)
-    checked = with_reason(score_rows, all_proteins).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = materialize(with_reason(score_rows, all_proteins), "checked-scores")
     checked.filter(F.col("reason").isNotNull()).select(*SCORE_COLUMNS, "reason").write.mode("overwrite").parquet(
         f"{out_dir}/scores/quarantine"
     )
@@ -153,7 +153,6 @@ def run_prioritize(
     if not strict:
         current = current.join(offenders.select("protein_id"), "protein_id", "left_anti")
     current.write.mode("overwrite").parquet(f"{out_dir}/scores/current")
-    checked.unpersist()
     current = current.sparkSession.read.parquet(f"{out_dir}/scores/current")
     ranked = global_rank(current, proteins)
     selected = materialize(select_extremes(current, proteins, n), "selected")

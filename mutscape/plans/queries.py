@@ -343,16 +343,22 @@ def structure_token_mask_stats(spark: SparkSession, tables_dir: str, threshold:
     return st.token_mask_stats(chain_a_of(spark, tables_dir), table(spark, tables_dir, "struct_tokens"), threshold)
 
 
-def missing_structures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Proteins without a structure file (the scoring run checks this and fails on any)."""
-    return st.missing_structures(proteins_of(spark, tables_dir), structure_catalog(spark, tables_dir))
+def missing_structures(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Proteins without a structure file; ``strict`` fails on any, naming the first ten."""
+    missing = st.missing_structures(proteins_of(spark, tables_dir), structure_catalog(spark, tables_dir))
+    if strict:
+        st.fail_on_missing(missing)
+    return missing
 
 
-def length_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Proteins whose sequence and chain-A structure lengths differ."""
-    return st.length_mismatch(
+def length_mismatch(spark: SparkSession, tables_dir: str, strict: bool = False) -> DataFrame:
+    """Proteins whose sequence and chain-A structure lengths differ; ``strict`` fails on any."""
+    mismatch = st.length_mismatch(
         proteins_of(spark, tables_dir), structure_catalog(spark, tables_dir), chain_a_of(spark, tables_dir)
     )
+    if strict:
+        st.fail_on_mismatch(mismatch)
+    return mismatch
 
 
 def structure_sequence_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Layout under ``table_dir``:
 
-``deltas/day=<date>/``   the batch's validated rows, reduced to the latest row per variant
-``quarantine/day=<date>/`` the batch's invalid rows with their reason
-``applied/day=<date>/``  a one-row marker written after both folders above are complete
-``snapshots/snapshot=<n>/`` and ``snapshot_days/`` a compacted copy of the table and the days it holds
+``deltas/batch=<name>/``   the batch's validated rows, reduced to the latest row per variant
+``quarantine/batch=<name>/`` the batch's invalid rows with their reason
+``applied/batch=<name>/``  a one-row marker written after both folders above are complete
+``snapshots/snapshot=<n>/`` and ``snapshot_batches/`` a compacted copy of the table and the batches it holds
 
+A batch is a day's rows as they stand. Its name is the day and a digest of the rows, so a day
+that has received more rows since it was applied is a new batch and is applied again.
 Applying a batch costs work proportional to the batch, not to the table. The current
 table is the latest row per variant over all deltas (a max-of-struct aggregation, which
 combines map-side). Because "latest wins" is idempotent and order-free, applying a batch
@@ -17,71 +19,64 @@ into a snapshot when they grow numerous; reads then take the snapshot plus newer
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
-from pyspark.storagelevel import StorageLevel
 
 from mutscape.functions.columns import strip_ws
-from mutscape.session import new_scratch_path
+from mutscape.session import materialize, new_scratch_path
 from mutscape.sources.scores import CURRENT_COLUMNS, SCORE_COLUMNS, latest_per_variant, with_reason
 
 
-def applied_days(spark: SparkSession, table_dir: str) -> set[dt.date]:
+def applied_batches(spark: SparkSession, table_dir: str) -> set[str]:
     try:
-        rows = spark.read.parquet(f"{table_dir}/applied").select("day").distinct().collect()
+        rows = spark.read.schema("batch string").parquet(f"{table_dir}/applied").distinct().collect()
     except AnalysisException:
         return set()
-    return {r.day for r in rows}
+    return {r.batch for r in rows}
 
 
 def merge_daily_batches(score_rows: DataFrame, proteins: DataFrame, table_dir: str) -> DataFrame:
-    """Apply every not-yet-applied day of ``score_rows`` and return the current table.
+    """Apply every day of ``score_rows`` that is new or has changed and return the current table.
 
-    All pending days are validated and reduced in one job, each day into its own
-    partition (a batch never mixes with another day), written with dynamic partition
-    overwrite so a redone day replaces its own folders only. Markers are written last; a
-    day without a marker is redone on the next run.
+    All pending days are validated and reduced in one job, each into its own partition,
+    written with dynamic partition overwrite so a redone batch replaces its own folders only.
+    Markers are written last; a batch without a marker is redone on the next run.
     """
     spark = score_rows.sparkSession
-    done = applied_days(spark, table_dir)
-    day = F.to_date("received_at")
-    pending = score_rows.withColumn("day", day)
-    if done:
-        pending = pending.filter(~F.col("day").isin(sorted(done)))
-    days = [r.day for r in pending.select("day").distinct().collect()]
-    if days:
-        # Two consumers (quarantine and deltas) share one validation pass; lost cached
-        # partitions are recomputed from the lineage.
-        checked = with_reason(pending, proteins).persist(StorageLevel.MEMORY_AND_DISK)
-        checked.filter(F.col("reason").isNotNull()).select(*SCORE_COLUMNS, "reason", "day") \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("day").parquet(f"{table_dir}/quarantine")
-        valid = checked.filter(F.col("reason").isNull()).withColumn(
-            "mutation", F.upper(strip_ws("mutation"))
-        ).drop("reason")
-        latest_per_variant(valid, extra_keys=("day",)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{table_dir}/deltas")
-        markers = spark.createDataFrame([(d,) for d in sorted(days)], "day date").withColumn(
-            "applied_at", F.current_timestamp()
-        )
-        markers.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("day").parquet(f"{table_dir}/applied")
+    done = applied_batches(spark, table_dir)
+    dated = score_rows.withColumn("day", F.coalesce(F.to_date("received_at").cast("string"), F.lit("undated")))
+    digest = F.sum(F.xxhash64(*SCORE_COLUMNS).cast("decimal(38,0)")).cast("string")
+    days = dated.groupBy("day").agg(F.concat_ws("_", "day", F.count(F.lit(1)), digest).alias("batch")).collect()
+    pending = {r.day: r.batch for r in days if r.batch not in done}
+    if pending:
+        names = F.create_map(*[F.lit(x) for pair in sorted(pending.items()) for x in pair])
+        rows = dated.where(F.col("day").isin(sorted(pending))).withColumn("batch", names[F.col("day")]).drop("day")
+        checked = materialize(with_reason(rows, proteins), "checked-scores")
+
+        def write(df: DataFrame, name: str) -> None:
+            df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{table_dir}/{name}")
+
+        write(checked.filter(F.col("reason").isNotNull()).select(*SCORE_COLUMNS, "reason", "batch"), "quarantine")
+        valid = checked.filter(F.col("reason").isNull()).withColumn("mutation", F.upper(strip_ws("mutation")))
+        latest = latest_per_variant(valid.drop("reason"), extra_keys=("batch",))
+        write(latest, "deltas")
+        # A file without rows keeps the columns known where no row has been valid so far.
+        latest.drop("batch").limit(0).write.mode("overwrite").parquet(f"{table_dir}/deltas/batch=none")
+        write(spark.createDataFrame([(b, b) for b in sorted(pending.values())], "name string, batch string"), "applied")
     return current(spark, table_dir)
 
 
 def _latest_snapshot(spark: SparkSession, table_dir: str):
-    """The newest snapshot's id and the days folded into it, or (None, set())."""
+    """The newest snapshot's id and the batches folded into it, or (None, set())."""
     try:
-        folded = spark.read.parquet(f"{table_dir}/snapshot_days").select("snapshot", "day").collect()
+        folded = spark.read.parquet(f"{table_dir}/snapshot_batches").select("snapshot", "batch").collect()
     except AnalysisException:
         return None, set()
     if not folded:
         return None, set()
     latest = max(r.snapshot for r in folded)
-    return latest, {r.day for r in folded if r.snapshot == latest}
+    return latest, {r.batch for r in folded if r.snapshot == latest}
 
 
 def current(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -90,28 +85,28 @@ def current(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, table_dir: str) -> int:
-    """Fold every applied day into a new snapshot, so reads stop scanning old deltas.
+    """Fold every applied batch into a new snapshot, so reads stop scanning old deltas.
 
     The snapshot holds the full winning rows, so it can stand in for the deltas it folds;
-    its folded days are recorded after the rows are complete. Returns the snapshot id.
+    its folded batches are recorded after the rows are complete. Returns the snapshot id.
     Nothing is deleted: older snapshots and deltas stay in place.
     """
-    done = applied_days(spark, table_dir)
+    done = applied_batches(spark, table_dir)
     previous, _ = _latest_snapshot(spark, table_dir)
     snapshot = (previous or 0) + 1
     rows = _current_full(spark, table_dir)
     rows.write.mode("overwrite").parquet(f"{table_dir}/snapshots/snapshot={snapshot}")
-    spark.createDataFrame([(snapshot, d) for d in sorted(done)], "snapshot int, day date").write.mode(
+    spark.createDataFrame([(snapshot, d) for d in sorted(done)], "snapshot int, batch string").write.mode(
         "overwrite"
-    ).parquet(f"{table_dir}/snapshot_days/part={snapshot}")
+    ).parquet(f"{table_dir}/snapshot_batches/part={snapshot}")
     return snapshot
 
 
 def _current_full(spark: SparkSession, table_dir: str) -> DataFrame:
     """Like :func:`current` but keeping the winner-ordering columns needed for later merges."""
-    done = applied_days(spark, table_dir)
+    done = applied_batches(spark, table_dir)
     snapshot, folded = _latest_snapshot(spark, table_dir)
-    deltas = spark.read.parquet(f"{table_dir}/deltas").filter(F.col("day").isin(sorted(done - folded))).drop("day")
+    deltas = spark.read.parquet(f"{table_dir}/deltas").filter(F.col("batch").isin(sorted(done - folded))).drop("batch")
     if snapshot is not None:
         deltas = spark.read.parquet(f"{table_dir}/snapshots/snapshot={snapshot}").unionByName(deltas)
     return latest_per_variant(deltas)

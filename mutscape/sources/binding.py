@@ -80,10 +80,11 @@ def read_overview_tsv(spark: SparkSession, paths: str | Sequence[str]) -> DataFr
 
 def read_residue_tsv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read per-residue prediction TSV files (``No.``, ``AA``, ``<Ligand>_binding``) into
-    residue rows; the sequence id is the file name without its extension."""
+    residue rows; the sequence id is the file name without folder and extension. Overview
+    files in the same folder are left out."""
     from mutscape.sources.text import read_text_lines
 
-    lines = read_text_lines(spark, paths)
+    lines = read_text_lines(spark, paths).where(~F.col("file_name").rlike(r"(^|/)overview\.txt$"))
     return _tsv_rows(lines, overview=False)
 
 
@@ -111,7 +112,7 @@ def _tsv_rows(lines: DataFrame, overview: bool) -> DataFrame:
             F.col("line_no").cast("int").alias("line_no"),
         )
     return body.select(
-        F.regexp_replace("file_name", r"\.[^.]*$", "").alias("seq_id"),
+        F.regexp_extract("file_name", r"([^/]*?)(\.[^./]*)?$", 1).alias("seq_id"),
         "file_name",
         pick("No.").try_cast("int").alias("position"),
         pick("AA").alias("aa"),

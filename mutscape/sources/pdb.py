@@ -23,7 +23,7 @@ def record_name(line: Column | str = "line") -> Column:
 
 def protein_id_of_file(file_name: Column | str = "file_name") -> Column:
     c = F.col(file_name) if isinstance(file_name, str) else file_name
-    return F.regexp_replace(c, PDB_SUFFIX, "")
+    return F.regexp_replace(F.substring_index(c, "/", -1), PDB_SUFFIX, "")
 
 
 def structure_catalog(lines: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def parse_atoms(lines: DataFrame) -> DataFrame:
 
 def record_counts(lines: DataFrame) -> DataFrame:
     """Per file and record type, the line count, and whether the file's last line is END."""
-    rec = F.upper(F.trim(F.substring("line", 1, 6)))
+    rec = F.upper(strip_ws(F.substring("line", 1, 6)))
     counts = lines.groupBy("file_name", rec.alias("record")).agg(
         F.count(F.lit(1)).cast("long").alias("lines")
     )

@@ -132,9 +132,10 @@ def read_score_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read score CSV files by header name; extra columns pass through as text.
 
     Columns are matched by their header names, not by position, then cast: positions to
-    int, scores to double. Unparsable values raise (ANSI casts).
+    int, scores to double. Unparsable values raise (ANSI casts), and so do files whose columns
+    stand in different orders: read those one by one.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
     return cast_score_columns(raw)
 
 
@@ -155,7 +156,7 @@ def read_score_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
     stored once so the numbering is computed from fixed values, and rows are numbered per
     split with a small per-split offset table, never in one window over all rows.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
     tagged = raw.select(
         "*",
         F.col("_metadata.file_name").alias("_file"),
