@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from mutscape.llm.common import hash_share, scan_texts
 
 #: Texts that the scorer is trained on, on average; all, if there are fewer.
-TRAINING_TEXTS = 20_000
+TRAINING_TEXTS = 5000
 #: Hashed features of the scorer.
 BUCKETS = 1 << 14
 #: The labellers, in the order of their votes.
