@@ -23,7 +23,7 @@ from mutscape.llm.common import hash_share
 from mutscape.session import materialize
 
 #: Vectors that the partitions are learnt from, on average; all, if there are fewer.
-SAMPLE = 8192
+SAMPLE = 4096
 #: Sampled vectors per partition; more partitions than SAMPLE divided by it are never made.
 PER_PARTITION = 128
 #: Neighbours of each vector in the graph.
@@ -59,8 +59,8 @@ def _forward(x: np.ndarray, hidden: np.ndarray, output: np.ndarray) -> tuple[np.
 def neighbour_graph(vectors: np.ndarray, links: int = LINKS) -> np.ndarray:
     """The numbers of each vector's nearest others, one row per vector."""
     squares, found = (vectors**2).sum(1), []
-    for start in range(0, len(vectors), 512):
-        part = vectors[start : start + 512]
+    for start in range(0, len(vectors), 128):
+        part = vectors[start : start + 128]
         far = squares - 2 * part @ vectors.T
         far[np.arange(len(part)), np.arange(start, start + len(part))] = np.inf
         found.append(np.argpartition(far, links - 1, axis=1)[:, :links])
