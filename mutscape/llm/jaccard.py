@@ -4,6 +4,9 @@ Texts with equal sets are one node. If two sets are similar enough, then under a
 order of all shingles their first few shingles (the prefixes) have one in common. Pairs that
 share a prefix shingle under one order are candidates, and only those that also do so under
 further orders are compared in full. The orders put shingles that many texts share last.
+Below the smaller of two prefixes' ends, a shingle in only one prefix is in only one set. More
+such shingles than similar sets can have rule a pair out, under each order. So do more unequal
+bits in the sets' signatures, whose bits tell whether a set has an odd number of shingles there.
 
 A shingle in many prefixes would still give a number of pairs that grows with its square.
 Each such list is therefore compared with one member first. Texts found similar that way are
@@ -19,7 +22,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mutscape.llm.common import text_blocks
@@ -33,6 +36,8 @@ ORDERS = (11, 23, 37)
 FREQUENT = 200_000
 #: Shingles that a task counts at a time.
 COUNTED = 1 << 22
+#: Columns of a set's signature, 64 bits each.
+SIGNATURE = ("bits0", "bits1")
 
 
 def similar_texts(
@@ -50,7 +55,8 @@ def similar_texts(
     frequent = docs.sparkSession.sparkContext.broadcast(_frequent_shingles(docs, words))
     read = lambda rows, orders, whole: rows.mapInArrow(*_reader(rows, frequent, words, percent, orders, whole))
     rows = materialize(read(docs, ORDERS[:1], False), "prefixes")
-    nodes = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("p0").alias("p0"))
+    firsts = [F.first(name).alias(name) for name in ("n", *SIGNATURE, "p0")]
+    nodes = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), *firsts)
     nodes = materialize(nodes, "nodes")
     links = _links(nodes, lambda pairs: _verified(docs, nodes, pairs, read, percent), percent)
     groups = connected_components(links)
@@ -99,13 +105,27 @@ def _frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
 
 
 def _prefix(order: np.ndarray, start: int, size: int, kept: int) -> np.ndarray:
-    """Where the first ``kept`` shingles of a set stand, under an order given by numbers."""
-    return start + (np.argpartition(order[start : start + size], kept - 1)[:kept] if kept < size else np.arange(size))
+    """The first ``kept`` shingles of a set, as their numbers in an order."""
+    own = order[start : start + size]
+    return np.sort(np.partition(own, kept - 1)[:kept] if kept < size else own)
+
+
+def _signatures(flat: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each set, which of its bits an odd number of its shingles falls on."""
+    width = 64 * len(SIGNATURE)
+    at = np.repeat(np.arange(len(sizes)) * width, sizes) + (flat >> np.uint64(32)).astype(np.int64) % width
+    odd = np.bincount(at, minlength=len(sizes) * width).reshape(-1, width) & 1
+    return np.packbits(odd.astype(np.uint8), axis=1).view(np.int64)
+
+
+def _may_differ(shingles: Column, sizes: Column, percent: int) -> Column:
+    """Whether two similar sets of ``sizes`` members together can have so many that they don't share."""
+    return shingles * (100 + percent) <= sizes * (100 - percent)
 
 
 def _reader(docs: DataFrame, frequent: Broadcast, words: int, percent: int, orders: tuple[int, ...], whole: bool):
-    """A function over batches, and its columns: each row's id, set size and node (a hash of
-    the set), its prefix under each order and, if wanted, the whole set."""
+    """A function over batches, and its columns: each row's id, set size, node (a hash of the
+    set) and signature, its prefix under each order and, if wanted, the whole set."""
     prefixes = [f"p{i}" for i in range(len(orders))]
 
     def run(batches):
@@ -122,71 +142,86 @@ def _reader(docs: DataFrame, frequent: Broadcast, words: int, percent: int, orde
             keep = np.where(sizes > 0, sizes - -(-percent * sizes // 100) + 1, 0)
             nodes = [mix(s.sum(dtype=np.uint64, keepdims=True) + np.bitwise_xor.reduce(mix(s)))[0] if len(s) else 0 for s in sets]
             columns = [part.column("id"), pa.array(sizes), pa.array(np.array(nodes, np.uint64).view(np.int64))]
+            columns += [pa.array(bits) for bits in np.ascontiguousarray(_signatures(flat, sizes).T)]
             for seed in orders:
                 order = (mix(flat ^ np.uint64(seed)) >> np.uint64(8)) | (level << np.uint64(56))
                 chosen = [_prefix(order, *x) for x in zip(starts.tolist(), sizes.tolist(), keep.tolist())]
-                values = flat[np.concatenate([*chosen, np.zeros(0, np.int64)])].view(np.int64)
+                values = np.concatenate([*chosen, np.zeros(0, np.uint64)]).view(np.int64)
                 columns.append(pa.ListArray.from_arrays(np.r_[0, np.cumsum(keep)].astype(np.int32), pa.array(values)))
             if whole:
                 columns.append(pa.ListArray.from_arrays(starts.astype(np.int32), pa.array(flat.view(np.int64))))
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "node", *prefixes, *["shingles"] * whole])
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n", "node", *SIGNATURE, *prefixes, *["shingles"] * whole])
 
     lists = "".join(f", {name} array<long>" for name in [*prefixes, *["shingles"] * whole])
-    return run, f"id {dict(docs.dtypes)['id']}, n long, node long{lists}"
+    bits = "".join(f", {name} long" for name in SIGNATURE)
+    return run, f"id {dict(docs.dtypes)['id']}, n long, node long{bits}{lists}"
 
 
 def _links(nodes: DataFrame, verified: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links (a, b) that connect the nodes exactly as all similar pairs do."""
-    postings = nodes.select("node", "n", F.explode("p0").alias("token"))
+    member = ["node", "n", "place", *SIGNATURE]
+    postings = nodes.select("node", "n", *SIGNATURE, F.posexplode("p0").alias("place", "token"))
     shared = postings.groupBy("token").agg(F.count("*").alias("k")).where("k > 1")
     # Two similar sets are in the same or in neighbouring size classes, so in a common cell.
     size_class = F.floor(F.log("n") / math.log(100 / (percent - 0.01))).cast("int")
     cells = materialize(
         postings.join(shared.select("token"), "token").select(
-            "token", F.explode(F.array(size_class, size_class + 1)).alias("cell"), "node", "n"
+            "token", F.explode(F.array(size_class, size_class + 1)).alias("cell"), *member
         ),
         "cells",
     )
     key = ["token", "cell"]
 
-    def candidates(left: DataFrame, right: DataFrame, apart) -> DataFrame:
-        sizes = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
-        pairs = left.join(right, key).where(apart & sizes)
-        return pairs.select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
+    def candidates(left: DataFrame, right: DataFrame, apart: Column) -> DataFrame:
+        sizes = F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * percent
+        # Where two sets share their first shingle, all earlier ones are in only one of them.
+        before = F.col("place") + F.col("other.place")
+        unequal = sum(F.bit_count(F.col(bits).bitwiseXOR(F.col(f"other.{bits}"))) for bits in SIGNATURE)
+        both = F.col("n") + F.col("other.n")
+        close = _may_differ(before, both, percent) & _may_differ(unequal, both, percent)
+        pairs = left.join(right, key).where(apart & sizes & close)
+        return pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
 
-    first = cells.groupBy(*key).agg(F.min(F.struct("node", "n")).alias("m"))
-    first = first.select(*key, F.col("m.node").alias("other"), F.col("m.n").alias("other_n"))
-    near = materialize(verified(candidates(cells, first, F.col("node") != F.col("other"))), "near")
+    first = cells.groupBy(*key).agg(F.min(F.struct(*member)).alias("other"))
+    near = materialize(verified(candidates(cells, first, F.col("node") != F.col("other.node"))), "near")
 
     groups = connected_components(near)
     groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component")
     grouped = cells.join(groups, "node", "left").withColumn(
         "group", F.struct(F.coalesce("members", F.lit(1)).alias("members"), F.coalesce("component", "node").alias("component"))
     )
-    grouped = materialize(grouped.select(*key, "node", "n", "group"), "grouped")
+    grouped = materialize(grouped.select(*key, *member, "group"), "grouped")
     ends = grouped.groupBy(*key).agg(F.min("group").alias("smallest"), F.max("group").alias("largest")).where("smallest <> largest")
-    mixed = materialize(grouped.join(ends.select(*key, "largest"), key), "mixed")
-    others = mixed.select(*key, F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
-    rest = candidates(mixed.where("group <> largest"), others, F.col("group") != F.col("other_group"))
+    mixed = grouped.join(ends.select(*key, "largest"), key)
+    others = mixed.select(*key, F.struct(*member, "group").alias("other"))
+    rest = candidates(mixed.where("group <> largest"), others, F.col("group") != F.col("other.group"))
     return near.union(verified(rest))
 
 
+def _attach(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """Pairs (a, b) with columns of both sets, named ``a_`` and ``b_`` and the column."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns]), side)
+    return pairs
+
+
+def _agreeing(pairs: DataFrame, sets: DataFrame, prefix: str, percent: int) -> DataFrame:
+    """Those pairs that may be similar by their prefixes under one order."""
+    a, b = f"a_{prefix}", f"b_{prefix}"
+    end = F.least(F.element_at(a, -1), F.element_at(b, -1))
+    alone = lambda one, other: F.size(F.array_except(F.filter(one, lambda x: x <= end), other))
+    close = _may_differ(alone(a, b) + alone(b, a), F.col("a_n") + F.col("b_n"), percent)
+    return _attach(pairs, sets, "n", prefix).where(F.arrays_overlap(a, b) & close).select("a", "b")
+
+
 def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, read: Callable, percent: int) -> DataFrame:
-    """Those candidate pairs that are similar: first by the other orders, then by whole sets."""
-    pairs = materialize(pairs, "pairs")
+    """Those candidate pairs that are similar: first by every order, then by whole sets."""
+    pairs = materialize(_agreeing(pairs, nodes, "p0", percent), "pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "id"), "node")
     texts = docs.join(wanted.select("id"), "id")
     sets = materialize(read(texts, ORDERS[1:], True), "sets")
-    orders = [f"p{i}" for i in range(len(ORDERS) - 1)]
-
-    def attach(pairs: DataFrame, columns: list[str]) -> DataFrame:
-        for side in ("a", "b"):
-            own = sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in columns])
-            pairs = pairs.join(own, side)
-        return pairs
-
-    for name in orders:
-        pairs = attach(pairs, [name]).where(F.arrays_overlap(f"a_{name}", f"b_{name}")).select("a", "b")
+    for i in range(len(ORDERS) - 1):
+        pairs = _agreeing(pairs, sets, f"p{i}", percent)
 
     def compare(batches):
         for batch in batches:
@@ -198,4 +233,4 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, read: Callabl
                 kept.append(100 * common >= percent * (len(x) + len(y) - common))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    return attach(pairs, ["shingles"]).mapInArrow(compare, "a long, b long").distinct()
+    return _attach(pairs, sets, "shingles").mapInArrow(compare, "a long, b long").distinct()
