@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pyarrow as pa
@@ -59,7 +61,7 @@ def similar_texts(
     nodes = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), *firsts)
     nodes = materialize(nodes, "nodes")
     links = _links(nodes, lambda pairs: _verified(docs, nodes, pairs, read, percent), percent)
-    groups = connected_components(links)
+    groups = connected_components(materialize(links, "similar"))
     named = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     found = named.join(smallest, "component").select("node", "component_id")
@@ -205,23 +207,25 @@ def _attach(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
     return pairs
 
 
-def _agreeing(pairs: DataFrame, sets: DataFrame, prefix: str, percent: int) -> DataFrame:
-    """Those pairs that may be similar by their prefixes under one order."""
-    a, b = f"a_{prefix}", f"b_{prefix}"
-    end = F.least(F.element_at(a, -1), F.element_at(b, -1))
-    alone = lambda one, other: F.size(F.array_except(F.filter(one, lambda x: x <= end), other))
-    close = _may_differ(alone(a, b) + alone(b, a), F.col("a_n") + F.col("b_n"), percent)
-    return _attach(pairs, sets, "n", prefix).where(F.arrays_overlap(a, b) & close).select("a", "b")
+def _agreeing(pairs: DataFrame, sets: DataFrame, prefixes: list[str], percent: int) -> DataFrame:
+    """Those pairs that may be similar by their prefixes under each of some orders."""
+
+    def agree(prefix: str) -> Column:
+        a, b = F.col(f"a_{prefix}"), F.col(f"b_{prefix}")
+        end = F.least(F.element_at(a, -1), F.element_at(b, -1))
+        alone = lambda one, other: F.size(F.array_except(F.filter(one, lambda x: x <= end), other))
+        return F.arrays_overlap(a, b) & _may_differ(alone(a, b) + alone(b, a), F.col("a_n") + F.col("b_n"), percent)
+
+    return _attach(pairs, sets, "n", *prefixes).where(reduce(and_, map(agree, prefixes))).select("a", "b")
 
 
 def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, read: Callable, percent: int) -> DataFrame:
     """Those candidate pairs that are similar: first by every order, then by whole sets."""
-    pairs = materialize(_agreeing(pairs, nodes, "p0", percent), "pairs")
+    pairs = materialize(_agreeing(pairs, nodes, ["p0"], percent), "pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "id"), "node")
     texts = docs.join(wanted.select("id"), "id")
     sets = materialize(read(texts, ORDERS[1:], True), "sets")
-    for i in range(len(ORDERS) - 1):
-        pairs = _agreeing(pairs, sets, f"p{i}", percent)
+    pairs = _agreeing(pairs, sets, [f"p{i}" for i in range(len(ORDERS) - 1)], percent)
 
     def compare(batches):
         for batch in batches:
