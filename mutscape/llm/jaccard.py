@@ -71,13 +71,22 @@ def similar_texts(
 
 
 def keep_one_of_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
-    """The input without similar texts: of each component only the row with the smallest id.
+    """The input without similar texts: exactly one row of each component.
 
-    Rows that repeat an id are kept or left out together; rows with a null id are kept.
+    That is the row with the smallest id, and among rows of one id the one with the smallest
+    hash; rows with a null id come last. Ids may repeat, also with different texts. Of rows
+    without words, only those that are equal in all columns count as copies.
     """
-    found = similar_texts(df, id_col, text_col, words, percent)
-    extra = found.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
-    return df.join(extra, id_col, "left_anti")
+    # Ids may be null or repeated, so rows are told apart by a number that is stored with them.
+    rows = materialize(df.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    found = similar_texts(rows, "row_number", text_col, words, percent)
+    digest = F.xxhash64(*[F.col(f"`{name}`") for name, kind in df.dtypes if "map<" not in kind])
+    order = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), digest.alias("digest"), "row_number")
+    ranked = rows.select("row_number", order.alias("order")).join(found, "row_number")
+    wordless = F.col("n_shingles") == 0
+    group = [F.when(~wordless, F.col("component_id")).alias("component"), F.when(wordless, F.col("order.digest")).alias("copy")]
+    kept = ranked.groupBy(*group).agg(F.min("order").alias("order")).select("order.row_number")
+    return rows.join(kept, "row_number", "left_semi").drop("row_number")
 
 
 def _frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
