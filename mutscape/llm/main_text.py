@@ -20,7 +20,8 @@ from mutscape.llm.common import scan_texts
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.DOTALL
 )
-ATTRIBUTE = re.compile(r"\b(class|id|role|style|aria-hidden|hidden)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?", re.IGNORECASE)
+#: An attribute's whole name and its value, so that neither is looked for inside another's.
+ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
 #: Elements whose content is no text of the page.
 SILENT = frozenset("script style template title textarea noscript iframe svg math object canvas audio video select button".split())
@@ -100,7 +101,7 @@ class Page:
                     words.update([] if named[:1] in (["has"], ["with"], ["no"]) else named)
             elif key == "style":
                 hidden |= re.search(r"display\s*:\s*none", value, re.IGNORECASE) is not None
-            else:
+            elif key in ("hidden", "aria-hidden"):
                 hidden |= value.lower() != "false"
         marginal = name not in ("html", "body", "main") and not words.isdisjoint(MARGINAL_WORDS)
         if name in INLINE and not (marginal or hidden or self.count.get(name)):
