@@ -23,8 +23,8 @@ from mutscape.session import materialize
 
 #: Labelled texts of each class that a model is learnt from, on average; all, if there are fewer.
 TEXTS_PER_CLASS = 4000
-#: Entries of a lexicon.
-LEXICON_SIZE = 200
+#: Texts that must use a term for it to become an entry.
+LEAST_TEXTS = 5
 #: Lengths of the word beginnings that can become an entry.
 STEM_LENGTHS = range(4, 9)
 #: A word must have so many letters to be recognised when misspelled.
@@ -200,13 +200,16 @@ def _learn_lexicon(sample: DataFrame, shares: dict[int, float], innocent: tuple[
     counted = sample.mapInPandas(count, "term string, clean long, toxic long").groupBy("term")
     sums = counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     weight = F.col("toxic") / shares[1]
-    telling = sums.where((F.col("toxic") >= 5) & (weight >= LEAST_PRECISION * (weight + F.col("clean") / shares[0])))
-    best = telling.orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").limit(50 * LEXICON_SIZE).collect()
+    telling = sums.where((F.col("toxic") >= LEAST_TEXTS) & (weight >= LEAST_PRECISION * (weight + F.col("clean") / shares[0]))).collect()
     chosen: list[str] = []
-    for term in sorted((r["term"] for r in best if r["toxic"] >= 0.02 * best[0]["toxic"]), key=_preference(best)):
-        if not any(c.startswith(term) or term.startswith(c) for c in chosen):
+    taken: set[str] = set()
+    beginnings: set[str] = set()
+    for term in sorted((r["term"] for r in telling), key=_preference(telling)):
+        own = {term[:n] for n in range(1, len(term) + 1)}
+        if term not in beginnings and taken.isdisjoint(own):
             chosen.append(term)
-    chosen = chosen[:LEXICON_SIZE]
+            taken.add(term)
+            beginnings |= own
     return Lexicon(tuple(c[:-1] for c in chosen if c[-1] == "$"), tuple(c for c in chosen if c[-1] != "$"), innocent)
 
 
@@ -225,19 +228,20 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learn a lexicon and its weights from the texts that ``labels`` marks with 0 or 1.
 
-    About ``texts_per_class`` texts of each class are used, picked by a hash of their ids.
-    Rows with a null id, text or label are left out. Without texts of both classes the model
-    has no terms and gives every text the same low score.
+    About ``texts_per_class`` distinct texts of each class are used, picked by a hash, so that
+    copies of a text count once. Rows with a null id, text or label are left out. Without texts
+    of both classes the model has no terms and gives every text the same low score.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("toxic")).where("id is not null and toxic in (0, 1)")
-    totals = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("digest")).where("text is not null")
+    labelled = materialize(texts.select("id", "digest").join(known, "id").select("digest", "toxic").distinct(), "labelled")
+    totals = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(totals) < 2:
         return ToxicityModel(Lexicon(()), PRIOR)
     shares = {k: min(1.0, texts_per_class / n) for k, n in totals.items()}
     share: Column = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
-    picked = known.where(hash_share(F.col("id"), share, "toxicity"))
-    texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    sample = materialize(texts.join(F.broadcast(picked), "id").select("text", "toxic"), "toxicity-sample")
+    picked = labelled.where(hash_share(F.col("digest"), share, "toxicity"))
+    sample = materialize(texts.join(F.broadcast(picked), "digest").select("text", "toxic").distinct(), "toxicity-sample")
     lexicon = _learn_lexicon(sample, shares)
 
     automaton = Automaton(lexicon)
