@@ -43,12 +43,22 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{24,}"),
 )
 
+#: A private key from its first line to its last one. Without an end line it goes on as long as
+#: headers and base64 follow; line breaks may be escaped, and lines quoted or indented.
+PRIVATE_KEY = r"""(?x)
+    -----BEGIN\ [A-Z\ ]*PRIVATE\ KEY-----
+    (?: (?:(?!-----)[\s\S])*+ -----END\ [A-Z\ ]*PRIVATE\ KEY-----
+      | (?: (?:\\+[nr]?|[^A-Za-z0-9+/\\])*+ (?:Proc-Type|DEK-Info):\x20*[^\s\\]+ )*+
+        (?: (?:\\+[nr]?|[^A-Za-z0-9+/\\])*+ (?:[A-Za-z0-9+/]|\\/){16,}+ =* )*+
+        (?: (?:\\+[nr]?|[^A-Za-z0-9+/\\])++ [A-Za-z0-9+/]++ (?: =+ | (?=[\x20\t"',;]*(?:[\r\n\\]|\Z)) ) )?
+    )"""
+
 #: Further well-known credential formats.
 MORE_RULES = (
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("maps_key", r"AIza[A-Za-z0-9_-]{35}"),
 )
 
