@@ -5,6 +5,7 @@ stores each stage's result in the shared scratch folder and goes on from the sto
 """
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +14,19 @@ from mutscape.llm import decontaminate, jaccard, pieces, secrets, toxicity
 from mutscape.session import materialize
 
 
+def _without(docs: DataFrame, found: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents but for those that ``found`` gives, known by their column ``row_key``.
+
+    It is a hash of id and text, because ids may be missing or repeated.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    return keyed.join(found(keyed).select("row_key").distinct(), "row_key", "left_anti").drop("row_key")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents with a toxicity score of at least 0.5."""
     model = toxicity.learn_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    toxic = toxicity.score_toxicity(docs, model).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti")
+    return _without(docs, lambda keyed: toxicity.score_toxicity(keyed, model, "row_key").where("score >= 0.5"))
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,8 +36,8 @@ def drop_similar(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold a passage of a benchmark item."""
-    leaks = decontaminate.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.where("n_hit > 0").select("doc_id").distinct(), "doc_id", "left_anti")
+    items = spark.read.parquet(f"{folder}/benchmark.parquet")
+    return _without(docs, lambda keyed: decontaminate.find_leaks(keyed, items, "row_key").where("n_hit > 0"))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -49,16 +49,16 @@ def find_leaks(
     window. ``n_hit`` counts the text's words inside any occurrence of a window, ``items``
     lists the ids, as sorted strings, of items with such an occurrence, and ``near_items``
     counts further items of which only a near match was found. Null texts and texts or items
-    without words match nothing. Rows that repeat an id are taken for copies of one text;
-    a row with a null id comes back without matches.
+    without words match nothing. Ids may be null or repeated, also with different texts.
     """
-    docs = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # Rows are known by id and text together: never null, and copies under other ids stay apart.
+    docs = df.select(F.col(id_col).alias("given"), F.col(text_col).alias("text"), F.xxhash64(id_col, text_col).alias("id"))
     passages = _passages(items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text")), window)
     rare = materialize(_rare_terms(docs, passages, window), "rare-terms")
 
     postings = docs.select("id", F.posexplode(text_words(F.col("text"))).alias("at", "term"))
     hits = postings.join(rare, "term").select("id", "passage", (F.col("at") - F.col("place")).alias("begin"), "place", "n_rare")
-    hits = materialize(hits.where("id is not null"), "hits")
+    hits = materialize(hits, "hits")
 
     exact = _exact(docs, hits, passages, window)
     exact = materialize(exact, "passages-found")
@@ -70,10 +70,10 @@ def find_leaks(
 
     found = words.join(named, "id", "left").join(near, "id", "full")
     return (
-        docs.select("id", F.size(text_words(F.col("text"))).cast("long").alias("n_words"))
+        docs.select("given", "id", F.size(text_words(F.col("text"))).cast("long").alias("n_words"))
         .join(found, "id", "left")
         .select(
-            F.col("id").alias(id_col),
+            F.col("given").alias(id_col),
             "n_words",
             F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
             F.coalesce("items", F.array().cast("array<string>")).alias("items"),
