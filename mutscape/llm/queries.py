@@ -10,8 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mutscape.llm import decontaminate, jaccard, language, main_text, neighbours, pieces, quality, secrets, token_counts, toxicity
+from mutscape.llm import decontaminate, filter_audit, jaccard, language, main_text, neighbours, pieces, quality, secrets, shards, token_counts, toxicity
 from mutscape.llm.common import crc_remainder
+from mutscape.session import materialize
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -107,3 +108,23 @@ def quality_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return neighbours.nearest_vectors(_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def shards_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Put all documents into 16 shards of near equal bytes, equal texts in the same shard."""
+    found = shards.shard_texts(_table(spark, folder, "documents"), 16)
+    return found.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def filter_orders_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five text filters removes per language, in every order of the filters."""
+    cells = filter_audit.count_failures(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return filter_audit.audit_filters(materialize(cells, "failure-counts"), filter_audit.TEXT_FILTERS)
