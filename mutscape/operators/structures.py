@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mutscape.functions.alphabet import DEFAULT_MASK_THRESHOLD, MASK_TOKEN
@@ -21,17 +21,19 @@ def _residue_ordinal(residues: DataFrame, group_cols: list[str]) -> DataFrame:
     )
 
 
-def chain_residues(atoms: DataFrame, chain: str = "A") -> DataFrame:
+def chain_residues(atoms: DataFrame, chain: str = "A", places: bool = False) -> DataFrame:
     """Residues of one chain of model 1: ordinal position, one-letter code, mean pLDDT.
 
     Positions ignore numbering gaps and the starting number. The mean runs over every
-    atom row of the residue, alternate locations included.
+    atom row of the residue, alternate locations included. With ``places`` the columns x, y and z
+    follow: those of the residue's first alpha carbon with all three, by ``line_no``, else NULL.
     """
     sel = atoms.filter((F.col("model") == 1) & (F.col("chain") == F.lit(chain)))
     residues = sel.groupBy("protein_id", "res_seq", "ins_code").agg(
         F.min_by("res_name", F.struct(F.coalesce("serial", F.lit((1 << 31) - 1)), "res_name")).alias("res_name"),
         F.avg("plddt").alias("plddt"),
         F.count(F.lit(1)).cast("int").alias("n_atoms"),
+        *([_first_place().alias("_place")] if places else []),
     )
     numbered = _residue_ordinal(residues, ["protein_id"])
     return numbered.select(
@@ -42,9 +44,17 @@ def chain_residues(atoms: DataFrame, chain: str = "A") -> DataFrame:
         residue_letter("res_name").alias("aa"),
         "plddt",
         "n_atoms",
+        *([f"_place.{c}" for c in "xyz"] if places else []),
     )
 
 
+def _first_place() -> Column:
+    """Where a residue's alpha carbon is; NaN in a coordinate field is no number."""
+    known = [F.col(c).isNotNull() & ~F.isnan(c) for c in "xyz"]
+    carbon = (F.col("atom_name") == "CA") & known[0] & known[1] & known[2]
+    return F.min(F.when(carbon, F.struct("line_no", "x", "y", "z")))
+
+
 def structure_confidence(atoms: DataFrame) -> DataFrame:
     """Per structure: atom count and the mean pLDDT over all atoms of model 1."""
     agg = atoms.filter(F.col("model") == 1).groupBy("protein_id").agg(

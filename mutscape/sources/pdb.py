@@ -40,16 +40,21 @@ def _number(start: int, width: int, kind: str) -> Column:
     return _field(start, width).try_cast(kind)
 
 
-def parse_atoms(lines: DataFrame) -> DataFrame:
+def parse_atoms(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every ATOM record as a typed row, with the model number it belongs to.
 
     The model is the number on the latest MODEL line above the atom in the same file
     (1 when there is none). Fields are read by 1-based columns; text fields are trimmed
-    and numbers that do not parse (or lie beyond the line end) are NULL.
+    and numbers that do not parse (or lie beyond the line end) are NULL. Input columns named in
+    ``keep`` follow.
     """
     rec = record_name()
     relevant = lines.filter(rec.isin("ATOM", "MODEL")).select(
-        "file_name", F.col("line_no").cast("long").alias("line_no"), "line", rec.alias("_rec")
+        "file_name",
+        F.col("line_no").cast("long").alias("line_no"),
+        "line",
+        *[c for c in keep if c not in ("file_name", "line_no", "line")],
+        rec.alias("_rec"),
     )
     model_no = F.when(
         F.col("_rec") == "MODEL",
@@ -75,6 +80,7 @@ def parse_atoms(lines: DataFrame) -> DataFrame:
         _number(55, 6, "double").alias("occupancy"),
         _number(61, 6, "double").alias("plddt"),
         _field(77, 2).alias("element"),
+        *keep,
     )
 
 

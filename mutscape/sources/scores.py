@@ -86,23 +86,10 @@ def latest_per_variant(valid: DataFrame, extra_keys: tuple[str, ...] = ()) -> Da
     map side before the shuffle; a variant delivered many times costs one row per task.
     """
     keys = [*VARIANT_KEY, *extra_keys]
-    best = valid.groupBy(*keys).agg(
-        F.max(winner_struct("saprot_score", "run_id", "wt_aa", "mutation")).alias("_w")
-    )
-    return best.select(
-        "protein_id",
-        "position",
-        F.col("_w.wt_aa").alias("wt_aa"),
-        "mut_aa",
-        F.col("_w.mutation").alias("mutation"),
-        F.col("_w.saprot_score").alias("saprot_score"),
-        F.col("_w.run_id").alias("run_id"),
-        F.col("_w.scored_at").alias("scored_at"),
-        *extra_keys,
-        F.col("_w.received_at").alias("received_at"),
-        F.col("_w.file_name").alias("file_name"),
-        F.col("_w.line_no").alias("line_no"),
-    )
+    payload = [c for c in ("saprot_score", "run_id", "wt_aa", "mutation") if c not in keys]
+    best = valid.groupBy(*keys).agg(F.max(winner_struct(*payload)).alias("_w"))
+    columns = [*CURRENT_COLUMNS, *[k for k in extra_keys if k not in CURRENT_COLUMNS], "received_at", "file_name", "line_no"]
+    return best.select(*[F.col(c if c in keys else f"_w.{c}").alias(c) for c in columns])
 
 
 def current_scores(score_rows: DataFrame, proteins: DataFrame) -> DataFrame:
