@@ -420,8 +420,6 @@ def mutant_parent_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bd.mutant_parent_check(rows, proteins_of(spark, tables_dir))
 
 
-
-
 # ------------------------------------------------------------------------ predictors
 
 
@@ -437,30 +435,3 @@ def prioritize_with_models(spark: SparkSession, tables_dir: str, n: int = 10, st
         n=n,
         strict=strict,
     )
-
-
-def score_substitutions(spark: SparkSession, tables_dir: str, mask: bool = True) -> DataFrame:
-    """Score every canonical substitution of proteins with a structure, through the batch
-    scorer interface (stand-in scorer)."""
-    from mutscape.plans.with_models import predicted_scores, structure_inputs
-
-    from mutscape.plans.prioritize import validated_proteins
-
-    lines = table(spark, tables_dir, "pdb_lines")
-    proteins, _ = validated_proteins(proteins_of(spark, tables_dir), lines, strict=False)
-    inputs = structure_inputs(
-        proteins,
-        lines,
-        table(spark, tables_dir, "struct_tokens"),
-        mask,
-    )
-    return predicted_scores(inputs)
-
-
-def predict_binding(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-residue binding of every loaded protein through the batch predictor interface
-    (stand-in predictor)."""
-    from mutscape.operators.inference import run_binding, standin_binding_factory
-
-    seqs = proteins_of(spark, tables_dir).select(F.col("protein_id").alias("seq_id"), "sequence")
-    return run_binding(seqs, standin_binding_factory)

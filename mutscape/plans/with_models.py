@@ -32,15 +32,6 @@ def structure_inputs(
     return proteins.join(seqs.select("protein_id", "combined_seq"), "protein_id")
 
 
-def predicted_scores(inputs: DataFrame, scorer_factory=None) -> DataFrame:
-    """Scores of every canonical substitution, from the scorer; missing scores raise."""
-    factory = scorer_factory or inf.standin_scorer_factory
-    predicted = inf.run_scorer(inputs, factory)
-    scores = materialize(inf.scores_from_predictions(predicted, inputs), "predicted-scores")
-    inf.require_scored(scores)
-    return scores
-
-
 def predicted_overview(seqs: DataFrame, binding_factory=None, batch_size: int = 4) -> DataFrame:
     """Per-residue binding predictions summarised to sequence level (top-k means).
 
@@ -68,19 +59,21 @@ def run_with_models(
     mask: bool = True,
     scorer_factory=None,
     binding_factory=None,
+    chain: str = "A",
+    batch_size: int = 4,
 ) -> DataFrame:
     """Validate, score with the scorer, rank, select, predict binding, merge (46 columns)."""
     proteins = ingest_proteins(fasta_lines)
-    proteins, _ = validated_proteins(proteins, pdb_lines, strict, out_dir=out_dir)
-    inputs = structure_inputs(proteins, pdb_lines, tokens, mask)
-    scores = predicted_scores(inputs, scorer_factory)
+    proteins, _ = validated_proteins(proteins, pdb_lines, strict, chain, out_dir)
+    inputs = structure_inputs(proteins, pdb_lines, tokens, mask, chain)
+    scores = materialize(inf.run_scorer(inputs, scorer_factory or inf.standin_scorer_factory), "predicted-scores")
     ranked = global_rank(scores, proteins)
     selected = materialize(select_extremes(scores, proteins, n), "selected")
     write_selection(selected, out_dir)
     originals = proteins.select(F.col("protein_id").alias("seq_id"), "sequence")
     mutants = selected.select(F.col("gpsite_id").alias("seq_id"), F.col("mutant_sequence").alias("sequence")).distinct()
     overview = materialize(
-        predicted_overview(originals.unionByName(mutants), binding_factory), "predicted-overview"
+        predicted_overview(originals.unionByName(mutants), binding_factory, batch_size), "predicted-overview"
     )
     merged = merge_results(ranked, selected, overview)
     sinks.write_ordered_csv(merged, merged.columns, merged_order(), f"{out_dir}/final_merged.csv")

@@ -57,7 +57,7 @@ def test_column_and_pandas_standins_agree(spark):
         "combined_seq",
         F.concat_ws("", F.transform(F.split("sequence", ""), lambda c: F.concat(c, F.lit("d")))),
     )
-    via_pandas = inf.scores_from_predictions(inf.run_scorer(combined, inf.standin_scorer_factory), combined)
+    via_pandas = inf.run_scorer(combined, inf.standin_scorer_factory)
     residues = combined.select("protein_id", "protein_ord", F.posexplode(F.split("sequence", "")).alias("p", "aa"))
     residues = residues.select(
         "protein_id", "protein_ord", (F.col("p") + 1).cast("int").alias("position"), "aa", F.lit("d").alias("token")
