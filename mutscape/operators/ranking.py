@@ -87,8 +87,12 @@ def select_extremes(scores: DataFrame, proteins: DataFrame, n: int = 10) -> Data
     tails = _tail(keyed, n, LOW_GROUP, order_low()).unionByName(
         _tail(keyed, n, HIGH_GROUP, order_high())
     )
-    seqs = proteins.select("protein_id", "sequence")
-    joined = seqs.join(tails, "protein_id")
+    return _with_mutants(tails, proteins)
+
+
+def _with_mutants(tails: DataFrame, proteins: DataFrame) -> DataFrame:
+    """Add ids and sequences of the mutants to at most 2n selected variants."""
+    joined = proteins.select("protein_id", "sequence").join(F.broadcast(tails), "protein_id")
     mid = mutant_id("protein_id", "mutation", "selection_group")
     return joined.select(
         *SCORE_COLS,
@@ -100,6 +104,21 @@ def select_extremes(scores: DataFrame, proteins: DataFrame, n: int = 10) -> Data
     )
 
 
+def select_from_ranked(ranked: DataFrame, ranks: int, proteins: DataFrame, n: int = 10) -> DataFrame:
+    """Like :func:`select_extremes`, from a table with ``saprot_rank`` 1 to ``ranks``.
+
+    The ranks tell who belongs to either tail, so nothing is sorted again.
+    """
+    from_top = F.lit(ranks + 1) - F.col("saprot_rank")
+    tails = F.array(
+        F.struct(F.lit(LOW_GROUP).alias("selection_group"), F.col("saprot_rank").cast("int").alias("selection_rank")),
+        F.struct(F.lit(HIGH_GROUP).alias("selection_group"), from_top.cast("int").alias("selection_rank")),
+    )
+    extreme = ranked.where((F.col("saprot_rank") <= n) | (from_top <= n))
+    chosen = extreme.select(*SCORE_COLS, F.inline(F.filter(tails, lambda t: t["selection_rank"] <= n)))
+    return _with_mutants(chosen, proteins)
+
+
 def selection_order() -> list[Column]:
     """Write order of a selection: low group first, each by rank."""
     return [

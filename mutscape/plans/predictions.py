@@ -17,9 +17,8 @@ from mutscape.functions.alphabet import BINDING_COLUMNS
 from mutscape.operators import inference as inf
 from mutscape.operators.ranking import select_extremes
 from mutscape.operators.variants import canonical_residues, residue_explode
-from mutscape.plans.prioritize import validated_proteins
+from mutscape.plans.prioritize import structure_inputs, validated_proteins
 from mutscape.plans.queries import current_of, proteins_of, table
-from mutscape.plans.with_models import structure_inputs
 from mutscape.session import materialize, new_scratch_path
 from mutscape.sources.binding import residue_binding_ingest
 from mutscape.sources.scores import VARIANT_KEY
@@ -72,7 +71,7 @@ def complete_scores(
     lines = table(spark, tables_dir, "pdb_lines")
     proteins = proteins_of(spark, tables_dir)
     current = current_of(spark, tables_dir, proteins, stored=True)
-    fitting, _ = validated_proteins(proteins, lines, strict=False, out_dir=out_dir)
+    fitting, _ = validated_proteins(proteins, lines, False, "A", out_dir)
     inputs = structure_inputs(fitting, lines, table(spark, tables_dir, "struct_tokens"), mask=False)
     completed = fill_gaps(current, inputs, model, version, f"{out_dir}/answers", groups)
     completed.write.mode("overwrite").parquet(f"{out_dir}/scores")

@@ -1,25 +1,32 @@
 """The whole prioritisation run as one Spark job.
 
-validate structures -> merge delivered scores -> rank globally -> select both tails ->
+validate structures -> merge or predict scores -> rank globally -> select both tails ->
 attach original and mutant binding -> write the result table.
 
-Outputs under ``out_dir``: ``scores/current`` and ``scores/quarantine`` (Parquet),
-``offenders`` (proteins set aside when not strict), ``selected_mutants.csv``,
-``selected_mutants.fasta`` and ``final_merged.csv`` (directories of ordered part files).
+Outputs under ``out_dir``: ``offenders`` (proteins set aside, with the reason), ``scores/current``,
+``scores/quarantine`` and ``result`` (Parquet), ``selected_mutants.csv``, ``selected_mutants.fasta`` and
+``final_merged.csv`` (directories of ordered part files).
+
+Each step's table is computed once and stored; later steps read it. How that is done is up to a
+:class:`Steps` object, so that a run can also keep its steps for a restart.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutscape.functions.alphabet import BINDING_COLUMNS, LIGANDS, LOW_GROUP
 from mutscape.functions.columns import strip_ws
+from mutscape.operators import inference as inf
 from mutscape.operators import structures as st
-from mutscape.operators.ranking import global_rank, select_extremes, selection_order
-from mutscape.session import materialize
+from mutscape.operators.binding import binding_overview_from_residues
+from mutscape.operators.ranking import global_rank, select_from_ranked, selection_order
+from mutscape.session import shuffle_partitions
 from mutscape.sources import sinks
-from mutscape.sources.binding import overview_ingest
+from mutscape.sources.binding import OVERVIEW_COLUMNS, overview_ingest
 from mutscape.sources.fasta import ingest_proteins
 from mutscape.sources.pdb import parse_atoms, structure_catalog
 from mutscape.sources.scores import CURRENT_COLUMNS, SCORE_COLUMNS, latest_per_variant, with_reason
@@ -49,39 +56,55 @@ def prefixed_metrics(overview: DataFrame, prefix: str, key: str) -> DataFrame:
     )
 
 
+def find_offenders(proteins: DataFrame, pdb_lines: DataFrame, chain: str = "A") -> DataFrame:
+    """Proteins without a structure or with one of another length, and the reason."""
+    catalog = structure_catalog(pdb_lines)
+    missing = st.missing_structures(proteins, catalog).withColumn("reason", F.lit("missing_structure"))
+    mismatch = st.length_mismatch(proteins, catalog, st.chain_residues(parse_atoms(pdb_lines), chain))
+    both = missing.unionByName(mismatch.withColumn("reason", F.lit("length_mismatch")), allowMissingColumns=True)
+    return both.select("protein_id", "protein_ord", "reason", "sequence_length", "structure_length")
+
+
+def set_aside(proteins: DataFrame, offenders: DataFrame, strict: bool) -> DataFrame:
+    """The proteins without the offenders. Strict: fail if there are any, naming the first."""
+    if strict:
+        st.fail_on_missing(offenders.where("reason = 'missing_structure'"))
+        st.fail_on_mismatch(offenders.where("reason = 'length_mismatch'"))
+        return proteins
+    return proteins.join(offenders.select("protein_id"), "protein_id", "left_anti")
+
+
 def validated_proteins(
-    proteins: DataFrame, pdb_lines: DataFrame, strict: bool, chain: str = "A", out_dir: str | None = None
+    proteins: DataFrame, pdb_lines: DataFrame, strict: bool, chain: str, out_dir: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Check every protein has a structure of matching length.
+    """Write the offenders to ``<out_dir>/offenders`` and return (fitting proteins, offenders)."""
+    find_offenders(proteins, pdb_lines, chain).write.mode("overwrite").parquet(f"{out_dir}/offenders")
+    offenders = proteins.sparkSession.read.parquet(f"{out_dir}/offenders")
+    return set_aside(proteins, offenders, strict), offenders
 
-    Strict: fail on the first problem. Otherwise the offenders are set aside (written to
-    ``<out_dir>/offenders``) and the remaining proteins returned. Returns (proteins, offenders).
-    """
-    catalog = structure_catalog(pdb_lines)
-    missing = st.missing_structures(proteins, catalog)
-    if strict:
-        st.fail_on_missing(missing)
+
+def structure_inputs(
+    proteins: DataFrame, pdb_lines: DataFrame, tokens: DataFrame, mask: bool = True, chain: str = "A"
+) -> DataFrame:
+    """Proteins with their structure-aware sequence (only proteins with chain residues)."""
     residues = st.chain_residues(parse_atoms(pdb_lines), chain)
-    mismatch = st.length_mismatch(proteins, catalog, residues)
-    if strict:
-        st.fail_on_mismatch(mismatch)
-    offenders = missing.select(
-        "protein_id", "protein_ord", F.lit("missing_structure").alias("reason")
-    ).unionByName(mismatch.select("protein_id", "protein_ord", F.lit("length_mismatch").alias("reason")))
-    if out_dir is not None:
-        offenders.write.mode("overwrite").parquet(f"{out_dir}/offenders")
-        offenders = proteins.sparkSession.read.parquet(f"{out_dir}/offenders")
-    else:
-        offenders = materialize(offenders, "offenders")
-    if strict:
-        return proteins, offenders
-    return proteins.join(offenders.select("protein_id"), "protein_id", "left_anti"), offenders
+    seqs = st.structure_aware_sequence(residues, tokens, mask=mask, chain=chain)
+    return proteins.join(seqs.select("protein_id", "combined_seq"), "protein_id")
+
+
+def predicted_overview(seqs: DataFrame, predictor: inf.PredictorFactory, batch_size: int = 4) -> DataFrame:
+    """Per-residue binding predictions summarised to sequence level (top-k means).
+
+    Folding confidence is NULL: the predictors here fold nothing.
+    """
+    over = binding_overview_from_residues(inf.run_binding(seqs, predictor, batch_size))
+    return over.withColumns({c: F.lit(None).cast("double") for c in ("plddt", "ptm")}).select(*OVERVIEW_COLUMNS)
 
 
 def write_selection(selected: DataFrame, out_dir: str) -> None:
     """Selection CSV (low group first, each by rank) and the mutant FASTA, both overwritten."""
     cols = [f.name for f in selected.schema.fields]
-    sinks.write_ordered_csv(selected, cols, selection_order(), f"{out_dir}/selected_mutants.csv")
+    sinks.write_one_csv(selected, cols, selection_order(), f"{out_dir}/selected_mutants.csv")
     distinct = selected.groupBy("mutant_id").agg(
         F.min(F.struct(
             F.when(F.col("selection_group") == LOW_GROUP, 0).otherwise(1).alias("g"),
@@ -91,7 +114,7 @@ def write_selection(selected: DataFrame, out_dir: str) -> None:
     )
     sinks.write_fasta(
         distinct.select("mutant_id", F.col("_o.s").alias("mutant_sequence"), F.col("_o.g").alias("g"), F.col("_o.r").alias("r")),
-        "mutant_id", "mutant_sequence", ["g", "r"], f"{out_dir}/selected_mutants.fasta",
+        "mutant_id", "mutant_sequence", ["g", "r"], f"{out_dir}/selected_mutants.fasta", one_file=True,
     )
 
 
@@ -121,44 +144,131 @@ def merge_results(
     return merged.select(*[c for c in MERGED_COLUMNS if not c.startswith("delta_")], *deltas)
 
 
-def merged_order():
-    return [F.col("saprot_rank"), F.when(F.col("selection_group") == LOW_GROUP, 0).when(F.col("selection_group").isNull(), 0).otherwise(1)]
+def in_rank_order(merged: DataFrame, ranks: int) -> DataFrame:
+    """Sort a result by rank, low before high, over partitions that split the ranks 1 to ``ranks``.
+
+    Ranks are gapless, so equal shares are known without sampling the rows.
+    """
+    parts = shuffle_partitions(merged.sparkSession)
+    part = F.floor((F.col("saprot_rank") - 1) * parts / F.lit(max(ranks, 1))).cast("int")
+    second = F.col("selection_group") != LOW_GROUP if "selection_group" in merged.columns else F.lit(False)
+    return merged.repartitionById(parts, part).sortWithinPartitions("saprot_rank", F.coalesce(second, F.lit(False)))
+
+
+class Steps:
+    """Stores the table of each step of a run once, below the run's folder, and its files there."""
+
+    def __init__(self, out_dir: str):
+        self.out_dir = out_dir
+
+    def table(self, name: str, inputs: list[DataFrame], parameters: list, build: Callable[[], DataFrame], stored: bool = False) -> DataFrame:
+        """The result of ``build()``, which depends on ``inputs`` and ``parameters`` alone.
+
+        ``stored`` tells that the result is read from storage already.
+        """
+        if stored:
+            return build()
+        rows = build()
+        rows.write.mode("overwrite").parquet(f"{self.out_dir}/{name}")
+        return rows.sparkSession.read.parquet(f"{self.out_dir}/{name}")
+
+    def files(self, name: str, inputs: list[DataFrame], parameters: list, write: Callable[[str], None]) -> None:
+        """Have ``write`` put files that depend on ``inputs`` and ``parameters`` into a folder."""
+        write(self.out_dir)
 
 
 def run_prioritize(
     fasta_lines: DataFrame,
     pdb_lines: DataFrame,
-    score_rows: DataFrame,
-    overview_rows: DataFrame,
+    score_rows: DataFrame | None,
+    overview_rows: DataFrame | None,
     out_dir: str,
     n: int = 10,
     strict: bool = True,
     mutant_binding: bool = True,
     chain: str = "A",
+    tokens: DataFrame | None = None,
+    mask: bool = False,
+    scorer: inf.PredictorFactory | None = None,
+    predictor: inf.PredictorFactory | None = None,
+    batch_size: int = 4,
+    score_files: bool = False,
+    steps: Steps | None = None,
 ) -> DataFrame:
-    """Run the whole prioritisation over imported scores and binding predictions.
+    """Run the whole prioritisation.
 
     Returns the result table: 46 columns, or 20 when ``mutant_binding`` is off (the
     selection files are still written). Rows are ranked variants, plus one more row for
     each variant selected in both tails when mutant binding is on.
+
+    Without ``score_rows``, ``scorer`` scores all proteins that fit their structure, from structure
+    ``tokens`` (protein_id, chain, token_seq) with or without ``mask``. Without ``overview_rows``,
+    ``predictor`` predicts binding in batches of ``batch_size``. ``score_files`` also writes the
+    normalised FASTA and both score CSVs.
     """
-    all_proteins = ingest_proteins(fasta_lines)
-    proteins, offenders = validated_proteins(all_proteins, pdb_lines, strict, chain, out_dir)
-    checked = materialize(with_reason(score_rows, all_proteins), "checked-scores")
-    checked.filter(F.col("reason").isNotNull()).select(*SCORE_COLUMNS, "reason").write.mode("overwrite").parquet(
-        f"{out_dir}/scores/quarantine"
+    if (score_rows is None and (scorer is None or tokens is None)) or (overview_rows is None and predictor is None):
+        raise ValueError("a run needs score rows or a scorer with tokens, and overview rows or a binding predictor")
+    steps = steps or Steps(out_dir)
+    lines = ["file_name", "line_no", "line"]
+    fasta_lines, pdb_lines = fasta_lines.select(*lines), pdb_lines.select(*lines)
+    proteins = steps.table("proteins", [fasta_lines], [], lambda: ingest_proteins(fasta_lines), stored=True)
+    offenders = steps.table("offenders", [proteins, pdb_lines], [chain], lambda: find_offenders(proteins, pdb_lines, chain))
+    fitting = set_aside(proteins, offenders, strict)
+
+    if score_rows is not None:
+        delivered = score_rows.select(*SCORE_COLUMNS)
+        checked = steps.table("scores/checked", [delivered, proteins], [], lambda: with_reason(delivered, proteins))
+        current = steps.table("scores/current", [checked, offenders], [], lambda: _current_of_fitting(checked, offenders))
+        steps.files("scores/quarantine", [checked], [], lambda folder: _write_quarantine(checked, folder))
+    else:
+        current = steps.table(
+            "scores/current", [proteins, offenders, pdb_lines, tokens], [chain, mask, _name(scorer)],
+            lambda: inf.run_scorer(structure_inputs(fitting, pdb_lines, tokens, mask, chain), scorer),
+        )
+    ranked = steps.table("ranked", [current, proteins], [], lambda: global_rank(current, proteins), stored=True)
+    ranks = ranked.count()
+    selected = steps.table("selected", [ranked, proteins], [n], lambda: select_from_ranked(ranked, ranks, proteins, n))
+
+    if overview_rows is not None:
+        reported = overview_rows.select(*OVERVIEW_COLUMNS, "file_name", "line_no")
+        overview = steps.table("overview", [reported], [], lambda: overview_ingest(reported))
+    else:
+        sequences = fitting.select(F.col("protein_id").alias("seq_id"), "sequence")
+        if mutant_binding:
+            sequences = sequences.union(selected.select("gpsite_id", "mutant_sequence"))
+        overview = steps.table(
+            "overview", [proteins, offenders, selected], [mutant_binding, _name(predictor)],
+            lambda: predicted_overview(sequences, predictor, batch_size),
+        )
+    chosen = selected if mutant_binding else None
+    result = steps.table(
+        "result", [ranked, selected, overview], [mutant_binding], lambda: in_rank_order(merge_results(ranked, chosen, overview), ranks)
     )
-    valid = checked.filter(F.col("reason").isNull()).withColumn("mutation", F.upper(strip_ws("mutation"))).drop("reason")
-    current = latest_per_variant(valid).select(*CURRENT_COLUMNS)
-    if not strict:
-        current = current.join(offenders.select("protein_id"), "protein_id", "left_anti")
-    current.write.mode("overwrite").parquet(f"{out_dir}/scores/current")
-    current = current.sparkSession.read.parquet(f"{out_dir}/scores/current")
-    ranked = global_rank(current, proteins)
-    selected = materialize(select_extremes(current, proteins, n), "selected")
-    write_selection(selected, out_dir)
-    overview = overview_ingest(overview_rows)
-    merged = merge_results(ranked, selected if mutant_binding else None, overview)
-    order = merged_order() if mutant_binding else [F.col("saprot_rank")]
-    sinks.write_ordered_csv(merged, merged.columns, order, f"{out_dir}/final_merged.csv")
-    return merged
+
+    def write_files(folder: str) -> None:
+        write_selection(selected, folder)
+        sinks.write_csv(in_rank_order(result, ranks), result.columns, f"{folder}/final_merged.csv")
+
+    def write_score_files(folder: str) -> None:
+        sinks.write_fasta(proteins, "protein_id", "sequence", ["protein_ord"], f"{folder}/proteins.fasta")
+        sinks.write_ordered_csv(ranked, SCORE_COLS, ["protein_ord", "position", "mut_aa"], f"{folder}/saprot_mut_effect.csv")
+        sinks.write_csv(in_rank_order(ranked, ranks), SCORE_COLS, f"{folder}/saprot_mut_effect.sorted.csv")
+
+    steps.files("files", [result, selected], [], write_files)
+    if score_files:
+        steps.files("score files", [ranked, proteins], [], write_score_files)
+    return result
+
+
+def _name(factory: inf.PredictorFactory) -> str:
+    return f"{factory.__module__}.{factory.__qualname__}"
+
+
+def _current_of_fitting(checked: DataFrame, offenders: DataFrame) -> DataFrame:
+    valid = checked.where("reason IS NULL").withColumn("mutation", F.upper(strip_ws("mutation"))).drop("reason")
+    return latest_per_variant(valid).select(*CURRENT_COLUMNS).join(offenders.select("protein_id"), "protein_id", "left_anti")
+
+
+def _write_quarantine(checked: DataFrame, folder: str) -> None:
+    invalid = checked.where("reason IS NOT NULL").select(*SCORE_COLUMNS, "reason")
+    invalid.write.mode("overwrite").parquet(f"{folder}/scores/quarantine")

@@ -267,7 +267,7 @@ def mutant_fasta(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame
         F.col("_f.s").alias("body"),
     )
     rows = materialize(rows, "mutant-fasta-rows")
-    sinks.write_fasta(rows, "mutant_id", "body", ["file_ord"], new_scratch_path(spark, "mutant-fasta"))
+    sinks.write_fasta(rows, "mutant_id", "body", ["file_ord"], new_scratch_path(spark, "mutant-fasta"), one_file=True)
     return rows
 
 

@@ -10,43 +10,9 @@ deterministic stand-ins (no biological meaning) are used.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from mutscape.operators import inference as inf
-from mutscape.operators import structures as st
-from mutscape.operators.binding import binding_overview_from_residues
-from mutscape.operators.ranking import global_rank, select_extremes
-from mutscape.plans.prioritize import merge_results, merged_order, validated_proteins, write_selection
-from mutscape.session import materialize
-from mutscape.sources import sinks
-from mutscape.sources.fasta import ingest_proteins
-from mutscape.sources.pdb import parse_atoms
-
-
-def structure_inputs(
-    proteins: DataFrame, pdb_lines: DataFrame, tokens: DataFrame, mask: bool = True, chain: str = "A"
-) -> DataFrame:
-    """Proteins with their structure-aware sequence (only proteins with chain residues)."""
-    residues = st.chain_residues(parse_atoms(pdb_lines), chain)
-    seqs = st.structure_aware_sequence(residues, tokens, mask=mask, chain=chain)
-    return proteins.join(seqs.select("protein_id", "combined_seq"), "protein_id")
-
-
-def predicted_overview(seqs: DataFrame, binding_factory=None, batch_size: int = 4) -> DataFrame:
-    """Per-residue binding predictions summarised to sequence level (top-k means).
-
-    Folding confidence is NULL: the predictors here fold nothing.
-    """
-    factory = binding_factory or inf.standin_binding_factory
-    residues = inf.run_binding(seqs, factory, batch_size)
-    over = binding_overview_from_residues(residues)
-    return over.select(
-        "seq_id",
-        "length",
-        F.lit(None).cast("double").alias("plddt"),
-        F.lit(None).cast("double").alias("ptm"),
-        *[c for c in over.columns if c.endswith("_binding")],
-    )
+from mutscape.plans.prioritize import run_prioritize
 
 
 def run_with_models(
@@ -57,24 +23,13 @@ def run_with_models(
     n: int = 10,
     strict: bool = True,
     mask: bool = True,
-    scorer_factory=None,
-    binding_factory=None,
+    scorer_factory: inf.PredictorFactory = inf.standin_scorer_factory,
+    binding_factory: inf.PredictorFactory = inf.standin_binding_factory,
     chain: str = "A",
     batch_size: int = 4,
 ) -> DataFrame:
     """Validate, score with the scorer, rank, select, predict binding, merge (46 columns)."""
-    proteins = ingest_proteins(fasta_lines)
-    proteins, _ = validated_proteins(proteins, pdb_lines, strict, chain, out_dir)
-    inputs = structure_inputs(proteins, pdb_lines, tokens, mask, chain)
-    scores = materialize(inf.run_scorer(inputs, scorer_factory or inf.standin_scorer_factory), "predicted-scores")
-    ranked = global_rank(scores, proteins)
-    selected = materialize(select_extremes(scores, proteins, n), "selected")
-    write_selection(selected, out_dir)
-    originals = proteins.select(F.col("protein_id").alias("seq_id"), "sequence")
-    mutants = selected.select(F.col("gpsite_id").alias("seq_id"), F.col("mutant_sequence").alias("sequence")).distinct()
-    overview = materialize(
-        predicted_overview(originals.unionByName(mutants), binding_factory, batch_size), "predicted-overview"
+    return run_prioritize(
+        fasta_lines, pdb_lines, None, None, out_dir, n, strict, chain=chain, tokens=tokens, mask=mask,
+        scorer=scorer_factory, predictor=binding_factory, batch_size=batch_size,
     )
-    merged = merge_results(ranked, selected, overview)
-    sinks.write_ordered_csv(merged, merged.columns, merged_order(), f"{out_dir}/final_merged.csv")
-    return merged

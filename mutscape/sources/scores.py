@@ -10,12 +10,15 @@ greatest ``(scored_at, received_at, file_name, line_no)``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mutscape.functions.columns import is_canonical, mutation_label, strip_ws
 from mutscape.operators.ordering import ordinal_within
 from mutscape.session import materialize
+from mutscape.sources.text import read_text_lines
 
 VARIANT_KEY = ["protein_id", "position", "mut_aa"]
 
@@ -115,12 +118,44 @@ def ingest_scores(
     return spark.read.parquet(f"{out_dir}/current")
 
 
+#: Columns of a score file with their types. A file may lack those after the score.
+SCORE_TYPES = {
+    "protein_id": "string", "position": "int", "wt_aa": "string", "mut_aa": "string", "mutation": "string", "saprot_score": "double",
+    "run_id": "string", "line_no": "bigint", "scored_at": "timestamp_ntz", "received_at": "timestamp_ntz",
+}
+
+
+def read_score_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read delivered score files (CSV, any number and in any folders) into score rows.
+
+    Each file's own header tells where its columns are, so files may order them differently and
+    have further ones. Values may be quoted; a value that isn't of its column's type reads as NULL
+    and fails validation later. A file without a run_id, line_no or times gets NULL, and its lines'
+    places as line_no. ``file_name`` is the whole path. Fields can't hold line breaks.
+    """
+    lines = read_text_lines(spark, paths, glob="*.csv", recursive=True).withColumn("line", F.regexp_replace("line", "\r$", ""))
+    headers = lines.where("line_no = 1").select("file_name", "line")
+    commas = headers.agg(F.max(F.length("line") - F.length(F.replace("line", F.lit(","), F.lit(""))))).first()[0]
+    fields = ", ".join(f"f{i} string" for i in range((commas or 0) + 1))
+
+    def split(line: str) -> Column:
+        parsed = F.from_csv(line, fields, {"escape": '"'})
+        return F.array(*[parsed[f"f{i}"] for i in range((commas or 0) + 1)])
+
+    named = headers.select("file_name", F.transform(split("line"), lambda h: F.lower(F.trim(h))).alias("header"))
+    rows = lines.where("line_no > 1 AND trim(line) <> ''").select("file_name", F.col("line_no").alias("place"), split("line").alias("fields"))
+    found = rows.join(named, "file_name")
+    values = {c: F.get("fields", F.array_position("header", c).cast("int") - 1).try_cast(t) for c, t in SCORE_TYPES.items()}
+    values["line_no"] = F.coalesce(values["line_no"], F.col("place").cast("long"))
+    return found.select(*[F.col(c) if c == "file_name" else values[c].alias(c) for c in SCORE_COLUMNS])
+
+
 def read_score_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read score CSV files by header name; extra columns pass through as text.
+    """Read score CSV files of one layout by header name; extra columns pass through as text.
 
     Columns are matched by their header names, not by position, then cast: positions to
     int, scores to double. Unparsable values raise (ANSI casts), and so do files whose columns
-    stand in different orders: read those one by one.
+    stand in different orders: :func:`read_score_files` takes those.
     """
     raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
     return cast_score_columns(raw)
