@@ -17,7 +17,7 @@ from mutscape.functions.alphabet import BINDING_COLUMNS
 from mutscape.operators import inference as inf
 from mutscape.operators.ranking import select_extremes
 from mutscape.operators.variants import canonical_residues, residue_explode
-from mutscape.plans.prioritize import structure_inputs, validated_proteins
+from mutscape.plans.prioritize import scorer_inputs, structure_inputs, validated_proteins
 from mutscape.plans.queries import current_of, proteins_of, table
 from mutscape.session import materialize, new_scratch_path
 from mutscape.sources.binding import residue_binding_ingest
@@ -38,17 +38,18 @@ def score_substitutions(
     strict: bool = False,
     chain: str = "A",
     mask: bool = False,
+    fit: bool = False,
     out_dir: str | None = None,
 ) -> DataFrame:
     """Score all substitutions of every protein with a fitting structure.
 
     Proteins that can't be scored are listed with the reason in ``<out_dir>/offenders``; with
-    ``strict`` any of them stops the run.
+    ``strict`` any of them stops the run. With ``fit``, structures of another length are fitted first.
     """
     out_dir = out_dir or new_scratch_path(spark, "score-substitutions")
     lines = table(spark, tables_dir, "pdb_lines")
-    proteins, _ = validated_proteins(proteins_of(spark, tables_dir), lines, strict, chain, out_dir)
-    inputs = structure_inputs(proteins, lines, table(spark, tables_dir, "struct_tokens"), mask, chain)
+    proteins, _ = validated_proteins(proteins_of(spark, tables_dir), lines, strict, chain, out_dir, fit)
+    inputs = scorer_inputs(proteins, lines, table(spark, tables_dir, "struct_tokens"), mask, chain, fit)
     scored = inf.run_scorer(inputs, model)
     scored.write.mode("overwrite").parquet(f"{out_dir}/scores")
     return spark.read.parquet(f"{out_dir}/scores")

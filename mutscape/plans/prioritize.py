@@ -23,6 +23,7 @@ from mutscape.functions.columns import strip_ws
 from mutscape.operators import inference as inf
 from mutscape.operators import structures as st
 from mutscape.operators.binding import binding_overview_from_residues
+from mutscape.operators.fitting import fit_structures, fitted_inputs
 from mutscape.operators.ranking import global_rank, select_from_ranked, selection_order
 from mutscape.session import shuffle_partitions
 from mutscape.sources import sinks
@@ -56,11 +57,16 @@ def prefixed_metrics(overview: DataFrame, prefix: str, key: str) -> DataFrame:
     )
 
 
-def find_offenders(proteins: DataFrame, pdb_lines: DataFrame, chain: str = "A") -> DataFrame:
-    """Proteins without a structure or with one of another length, and the reason."""
+def find_offenders(proteins: DataFrame, pdb_lines: DataFrame, chain: str = "A", fit: bool = False) -> DataFrame:
+    """Proteins without a structure or with one of another length, and the reason.
+
+    With ``fit``, another length is no offence as long as the chain has residues.
+    """
     catalog = structure_catalog(pdb_lines)
     missing = st.missing_structures(proteins, catalog).withColumn("reason", F.lit("missing_structure"))
     mismatch = st.length_mismatch(proteins, catalog, st.chain_residues(parse_atoms(pdb_lines), chain))
+    if fit:
+        mismatch = mismatch.where("structure_length IS NULL")
     both = missing.unionByName(mismatch.withColumn("reason", F.lit("length_mismatch")), allowMissingColumns=True)
     return both.select("protein_id", "protein_ord", "reason", "sequence_length", "structure_length")
 
@@ -75,10 +81,10 @@ def set_aside(proteins: DataFrame, offenders: DataFrame, strict: bool) -> DataFr
 
 
 def validated_proteins(
-    proteins: DataFrame, pdb_lines: DataFrame, strict: bool, chain: str, out_dir: str
+    proteins: DataFrame, pdb_lines: DataFrame, strict: bool, chain: str, out_dir: str, fit: bool = False
 ) -> tuple[DataFrame, DataFrame]:
     """Write the offenders to ``<out_dir>/offenders`` and return (fitting proteins, offenders)."""
-    find_offenders(proteins, pdb_lines, chain).write.mode("overwrite").parquet(f"{out_dir}/offenders")
+    find_offenders(proteins, pdb_lines, chain, fit).write.mode("overwrite").parquet(f"{out_dir}/offenders")
     offenders = proteins.sparkSession.read.parquet(f"{out_dir}/offenders")
     return set_aside(proteins, offenders, strict), offenders
 
@@ -92,6 +98,14 @@ def structure_inputs(
     return proteins.join(seqs.select("protein_id", "combined_seq"), "protein_id")
 
 
+def scorer_inputs(proteins: DataFrame, pdb_lines: DataFrame, tokens: DataFrame, mask: bool, chain: str, fit: bool) -> DataFrame:
+    """What a scorer is given: with ``fit``, structures fitted to the sequences."""
+    if not fit:
+        return structure_inputs(proteins, pdb_lines, tokens, mask, chain)
+    residues = st.chain_residues(parse_atoms(pdb_lines), chain)
+    return fitted_inputs(fit_structures(proteins, residues, tokens, chain))
+
+
 def predicted_overview(seqs: DataFrame, predictor: inf.PredictorFactory, batch_size: int = 4) -> DataFrame:
     """Per-residue binding predictions summarised to sequence level (top-k means).
 
@@ -193,6 +207,7 @@ def run_prioritize(
     predictor: inf.PredictorFactory | None = None,
     batch_size: int = 4,
     score_files: bool = False,
+    fit: bool = False,
     steps: Steps | None = None,
 ) -> DataFrame:
     """Run the whole prioritisation.
@@ -204,7 +219,8 @@ def run_prioritize(
     Without ``score_rows``, ``scorer`` scores all proteins that fit their structure, from structure
     ``tokens`` (protein_id, chain, token_seq) with or without ``mask``. Without ``overview_rows``,
     ``predictor`` predicts binding in batches of ``batch_size``. ``score_files`` also writes the
-    normalised FASTA and both score CSVs.
+    normalised FASTA and both score CSVs. With ``fit``, a protein whose structure has another length
+    is not set aside: its structure is fitted to the sequence, and masking doesn't apply.
     """
     if (score_rows is None and (scorer is None or tokens is None)) or (overview_rows is None and predictor is None):
         raise ValueError("a run needs score rows or a scorer with tokens, and overview rows or a binding predictor")
@@ -212,7 +228,7 @@ def run_prioritize(
     lines = ["file_name", "line_no", "line"]
     fasta_lines, pdb_lines = fasta_lines.select(*lines), pdb_lines.select(*lines)
     proteins = steps.table("proteins", [fasta_lines], [], lambda: ingest_proteins(fasta_lines), stored=True)
-    offenders = steps.table("offenders", [proteins, pdb_lines], [chain], lambda: find_offenders(proteins, pdb_lines, chain))
+    offenders = steps.table("offenders", [proteins, pdb_lines], [chain, fit], lambda: find_offenders(proteins, pdb_lines, chain, fit))
     fitting = set_aside(proteins, offenders, strict)
 
     if score_rows is not None:
@@ -222,8 +238,8 @@ def run_prioritize(
         steps.files("scores/quarantine", [checked], [], lambda folder: _write_quarantine(checked, folder))
     else:
         current = steps.table(
-            "scores/current", [proteins, offenders, pdb_lines, tokens], [chain, mask, _name(scorer)],
-            lambda: inf.run_scorer(structure_inputs(fitting, pdb_lines, tokens, mask, chain), scorer),
+            "scores/current", [proteins, offenders, pdb_lines, tokens], [chain, mask, fit, _name(scorer)],
+            lambda: inf.run_scorer(scorer_inputs(fitting, pdb_lines, tokens, mask, chain, fit), scorer),
         )
     ranked = steps.table("ranked", [current, proteins], [], lambda: global_rank(current, proteins), stored=True)
     ranks = ranked.count()

@@ -36,3 +36,20 @@ SELECT {_SCORES}, {_metrics("o", "original")}, s.selection_group, s.selection_ra
        {_metrics("m", "mutant")}, {_DELTAS}
 FROM ranked r LEFT JOIN overview o ON o.seq_id = r.protein_id
 LEFT JOIN selected s ON s.saprot_rank = r.saprot_rank LEFT JOIN overview m ON m.seq_id = s.gpsite_id"""
+
+
+def _ranks(name: str, rows: str) -> str:
+    return f"""
+{name} AS (SELECT v.*, row_number() OVER (ORDER BY saprot_score, protein_ord, position, mut_aa) AS r
+           FROM (SELECT *, row_number() OVER (PARTITION BY protein_id, position, mut_aa
+                   ORDER BY scored_at DESC, received_at DESC, file_name DESC, line_no DESC, saprot_score DESC) AS rn FROM {rows}) v
+           JOIN proteins p ON p.protein_id = v.protein_id WHERE rn = 1)"""
+
+
+# Global ranks after all deliveries, and before those of the last day with any.
+RANKS_AROUND_LAST_DAY_SQL = f"""WITH {SCORE_CTES},
+earlier AS (SELECT * FROM valid WHERE CAST(received_at AS DATE) < (SELECT max(CAST(received_at AS DATE)) FROM score_rows)),
+{_ranks("now", "valid")}, {_ranks("before", "earlier")}
+SELECT n.protein_id, n.position, n.wt_aa, n.mut_aa, n.mutation, n.saprot_score, CAST(n.r AS BIGINT) AS saprot_rank,
+       CAST(b.r AS BIGINT) AS previous_rank
+FROM now n LEFT JOIN before b ON b.protein_id = n.protein_id AND b.position = n.position AND b.mut_aa = n.mut_aa"""

@@ -42,6 +42,14 @@ def applied_batches(spark: SparkSession, table_dir: str) -> set[str]:
     return {r.batch for r in rows}
 
 
+def name_batches(score_rows: DataFrame, applied: set[str]) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with their ``day``, and the batch name of each day that isn't applied as it stands."""
+    dated = score_rows.withColumn("day", F.coalesce(F.to_date("received_at").cast("string"), F.lit("undated")))
+    digest = F.sum(F.xxhash64(*SCORE_COLUMNS).cast("decimal(38,0)")).cast("string")
+    days = dated.groupBy("day").agg(F.concat_ws("_", "day", F.count(F.lit(1)), digest).alias("batch")).collect()
+    return dated, {r.day: r.batch for r in days if r.batch not in applied}
+
+
 def merge_daily_batches(score_rows: DataFrame, proteins: DataFrame, table_dir: str) -> DataFrame:
     """Apply every day of ``score_rows`` that is new or has changed and return the current table.
 
@@ -50,11 +58,7 @@ def merge_daily_batches(score_rows: DataFrame, proteins: DataFrame, table_dir: s
     Markers are written last; a batch without a marker is redone on the next run.
     """
     spark = score_rows.sparkSession
-    done = applied_batches(spark, table_dir)
-    dated = score_rows.withColumn("day", F.coalesce(F.to_date("received_at").cast("string"), F.lit("undated")))
-    digest = F.sum(F.xxhash64(*SCORE_COLUMNS).cast("decimal(38,0)")).cast("string")
-    days = dated.groupBy("day").agg(F.concat_ws("_", "day", F.count(F.lit(1)), digest).alias("batch")).collect()
-    pending = {r.day: r.batch for r in days if r.batch not in done}
+    dated, pending = name_batches(score_rows, applied_batches(spark, table_dir))
     if pending:
         names = F.create_map(*[F.lit(x) for pair in sorted(pending.items()) for x in pair])
         rows = dated.where(F.col("day").isin(sorted(pending))).withColumn("batch", names[F.col("day")]).drop("day")
