@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from mutscape.functions.alphabet import BINDING_COLUMNS, LIGANDS
+from mutscape.functions.alphabet import AMINO_ACIDS, BINDING_COLUMNS, LIGANDS
 from mutscape.plans.sql import LENGTH_MISMATCH_SQL, MISSING_STRUCTURES_SQL, OVERVIEW_INGEST_SQL, SCORE_CTES
 
 _RANKED = f"""{SCORE_CTES},
@@ -53,3 +53,11 @@ earlier AS (SELECT * FROM valid WHERE CAST(received_at AS DATE) < (SELECT max(CA
 SELECT n.protein_id, n.position, n.wt_aa, n.mut_aa, n.mutation, n.saprot_score, CAST(n.r AS BIGINT) AS saprot_rank,
        CAST(b.r AS BIGINT) AS previous_rank
 FROM now n LEFT JOIN before b ON b.protein_id = n.protein_id AND b.position = n.position AND b.mut_aa = n.mut_aa"""
+
+# Per protein, how many of its variants have a valid score, and when the first and the last got one.
+PROTEIN_COMPLETION_SQL = f"""WITH {SCORE_CTES},
+firsts AS (SELECT protein_id, position, mut_aa, min(received_at) AS since FROM valid GROUP BY ALL),
+counted AS (SELECT protein_id, count(*) AS scored, min(since) AS first_at, max(since) AS last_at FROM firsts GROUP BY protein_id)
+SELECT c.protein_id, CAST(19 * length(regexp_replace(p.sequence, '[^{AMINO_ACIDS}]', '', 'g')) AS BIGINT) AS expected, scored, first_at,
+       CASE WHEN scored = 19 * length(regexp_replace(p.sequence, '[^{AMINO_ACIDS}]', '', 'g')) THEN last_at END AS completed_at
+FROM counted c JOIN proteins p ON p.protein_id = c.protein_id"""

@@ -149,3 +149,22 @@ found AS (
   FROM proteins p LEFT JOIN gaps g ON g.protein_id = p.protein_id LEFT JOIN overview o ON o.seq_id = p.protein_id
   LEFT JOIN predicted b ON b.seq_id = p.protein_id)
 SELECT *, structure = 'ok' AND binding = 'ok' AND missing_scores = 0 AS ready FROM found"""
+
+
+_FIELD = " ".join(
+    f"WHEN length(CAST(CAST(round(mean_score, {d}) AS DECIMAL(38, {d})) AS VARCHAR)) <= 6 "
+    f"THEN lpad(CAST(CAST(round(mean_score, {d}) AS DECIMAL(38, {d})) AS VARCHAR), 6, ' ')"
+    for d in (2, 1, 0)
+)
+
+PAINTED_LINES_SQL = f"""WITH {CHAIN_A_CTE},
+scored AS (SELECT r.protein_id, r.res_seq, r.ins_code, t.mean_score FROM chain_res r
+           JOIN ({POSITION_TOLERANCE_SQL}) t ON t.protein_id = r.protein_id AND t.position = r.position AND t.wt_aa = r.aa)
+SELECT l.line_id, l.file_name, l.line_no,
+       CASE WHEN rtrim(substr(line, 1, 6)) = 'ATOM' AND substr(line, 22, 1) = 'A'
+            THEN rpad(substr(line, 1, 60), 60, ' ') || CASE WHEN mean_score IS NULL THEN '      ' {_FIELD} ELSE '      ' END || substr(line, 67)
+            ELSE line END AS line
+FROM pdb_lines l LEFT JOIN scored s
+  ON s.protein_id = regexp_replace(l.file_name, '\\.pdb$', '') AND s.ins_code = trim(substr(line, 27, 1))
+ AND s.res_seq IS NOT DISTINCT FROM TRY_CAST(trim(substr(line, 23, 4)) AS INTEGER)
+ AND rtrim(substr(line, 1, 6)) = 'ATOM'"""

@@ -19,7 +19,7 @@ from mutscape.plans.queries import chain_a_of, current_of, table
 from mutscape.session import materialize, new_scratch_path
 from mutscape.sources import sinks
 from mutscape.sources.binding import residue_binding_ingest
-from mutscape.sources.pdb import parse_atoms
+from mutscape.sources.pdb import parse_atoms, protein_id_of_file, record_name
 
 
 def located_residues(pdb_lines: DataFrame, chain: str = "A") -> DataFrame:
@@ -120,6 +120,42 @@ def site_changes(binding: DataFrame, placed: DataFrame, threshold: float) -> Dat
     )
 
 
+def paint_structures(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All structure lines with scores in the confidence field; also written as files to ``out_dir``."""
+    lines = table(spark, tables_dir, "pdb_lines")
+    painted = materialize(paint_lines(lines, ss.position_tolerance(current_of(spark, tables_dir))), "painted-lines")
+    sinks.write_named_files(painted, out_dir or new_scratch_path(spark, "painted-structures"))
+    return painted
+
+
+def paint_lines(lines: DataFrame, tolerance: DataFrame, chain: str = "A") -> DataFrame:
+    """Put each residue's mean score where a structure file has its confidence (columns 61 to 66).
+
+    Only atoms of the chain change, in every model; viewers that colour by confidence then colour by
+    score. The field is blank for residues without a score.
+    """
+    residues = st.chain_residues(parse_atoms(lines), chain).withColumnRenamed("aa", "wt_aa")
+    scored = residues.join(tolerance, ["protein_id", "position", "wt_aa"]).select("protein_id", "res_seq", "ins_code", "mean_score")
+    ours = (record_name() == "ATOM") & (F.substring("line", 22, 1) == chain)
+    atoms = lines.where(ours).select(
+        *lines.columns,
+        protein_id_of_file().alias("protein_id"),
+        F.trim(F.substring("line", 23, 4)).try_cast("int").alias("seq"),
+        F.trim(F.substring("line", 27, 1)).alias("ins_code"),
+    )
+    found = atoms.join(scored, (F.col("seq").eqNullSafe(F.col("res_seq"))) & (atoms.protein_id == scored.protein_id) & (atoms.ins_code == scored.ins_code), "left")
+    start, end = F.rpad(F.substring("line", 1, 60), 60, " "), F.substring("line", 67, 1 << 30)
+    line = F.concat(start, _score_field(F.col("mean_score")), end).alias("line")
+    columns = ["line_id", "file_name", "line_no"]
+    return found.select(*columns, line).union(lines.where(~ours).select(*columns, "line"))
+
+
+def _score_field(score: Column) -> Column:
+    """A number in six characters, with two decimals or as many as fit; blank if it has none or can't fit."""
+    texts = [F.round(score, d).try_cast(f"decimal(38,{d})").cast("string") for d in (2, 1, 0)]
+    return F.coalesce(*[F.when(F.length(t) <= 6, F.lpad(t, 6, " ")) for t in texts], F.lit(" " * 6))
+
+
 def _write_list(rows: DataFrame, first: str, name: str) -> DataFrame:
     """Write rows as CSV with the lowest ``first`` at the top, and return them as stored."""
     stored = materialize(rows, name)

@@ -13,6 +13,7 @@ from mutscape.functions.alphabet import BINDING_COLUMNS
 from mutscape.operators import space
 from mutscape.plans import changes, score_table, site_sql, sites
 from mutscape.plans.score_table import compact, current, merge_daily_batches, withdraw
+from mutscape.sources import sinks
 from mutscape.sources.scores import current_scores
 from tests.compare import assert_same
 
@@ -24,6 +25,7 @@ CASES = [
     ("sensitive_regions", sites.sensitive_regions, site_sql.SENSITIVE_REGIONS_SQL),
     ("candidate_residues", sites.candidate_residues, site_sql.CANDIDATE_RESIDUES_SQL),
     ("binding_site_changes", sites.binding_site_changes, site_sql.BINDING_SITE_CHANGES_SQL),
+    ("paint_structures", sites.paint_structures, site_sql.PAINTED_LINES_SQL),
 ]
 
 SCORE_SCHEMA = (
@@ -131,3 +133,17 @@ def test_not_a_number_is_no_binding(spark):
     assert sites.nominate_residues(scores_of, only_nan, residues, 0.5).collect() == []
     found = sites.nominate_residues(scores_of, spark.createDataFrame([("p", 1, "A", float("nan"), 0.5, *nothing)], schema), residues, 0.5).collect()
     assert [(r.lowest_mut, r.highest_mut, r.ligands, r.binding, r.plddt) for r in found] == [("C", "C", ["rna"], 0.5, None)]
+
+
+def test_painted_files_and_narrow_fields(spark, tmp_path):
+    atom = "ATOM      1  CA  ALA A   1      11.104  13.207   2.100  1.00 91.50           C"
+    rows = [(1, "a/p.pdb", 2, atom), (2, "a/p.pdb", 1, "HEADER"), (3, "a/p.pdb", 3, atom[:54]), (4, "a/p.pdb", 4, atom.replace("A   1", "B   1"))]
+    lines = spark.createDataFrame(rows, "line_id long, file_name string, line_no int, line string")
+    for score, field in [(-1.005, " -1.01"), (-0.001, "  0.00"), (-1234.56, " -1235"), (12345678.0, "      "), (999.996, "1000.0"), (None, "      ")]:
+        tolerance = spark.createDataFrame([("p", 1, "A", score)], "protein_id string, position int, wt_aa string, mean_score double")
+        got = {r.line_id: r.line for r in sites.paint_lines(lines, tolerance).collect()}
+        assert got == {1: atom[:60] + field + atom[66:], 2: "HEADER", 3: atom[:54] + " " * 6 + field, 4: rows[3][3]}, score
+    assert sinks.write_named_files(lines, str(tmp_path)) == 1
+    assert (tmp_path / "a" / "p.pdb").read_text().splitlines() == [rows[1][3], *[r[3] for r in (rows[0], *rows[2:])]]
+    with pytest.raises(Exception, match="outside"):
+        sinks.write_named_files(lines.replace("a/p.pdb", "../p.pdb", "file_name"), str(tmp_path))
