@@ -10,16 +10,17 @@ from __future__ import annotations
 
 import re
 from html import unescape
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mutscape.llm.common import scan_texts
 
-#: Comments, declarations, and tags as (slash, name, attributes).
-MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.DOTALL
-)
+#: Where markup begins: a comment, a declaration, or a tag as (slash, name).
+MARKUP = re.compile(r"<!--|<[!?]|<(/?)([a-zA-Z][^\s/>]*)")
+#: The rest of a tag. Quotation marks only count after an equals sign, and only if they close.
+TAG_REST = re.compile(r"(?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+>")
 #: An attribute's whole name and its value, so that neither is looked for inside another's.
 ATTRIBUTE = re.compile(r"([^\s/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
 
@@ -37,21 +38,39 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that end when the next of their kind begins.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 #: Elements that hold no main text.
-MARGINAL = frozenset("nav footer aside form menu dialog".split())
-#: Words in class, id or role that name something other than main text.
+MARGINAL = frozenset("nav footer aside menu dialog".split())
+#: Words that name something other than main text where a class, id or role begins or ends with them.
 MARGINAL_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu "
-    "breadcrumb breadcrumbs header masthead footer sidebar aside complementary contentinfo cookie cookies consent gdpr notice notices "
+    "breadcrumb breadcrumbs footer sidebar aside complementary contentinfo cookie cookies consent gdpr notice notices "
     "popup modal overlay newsletter subscribe subscription signup login share sharing social related recommended "
-    "recommendations widget comment comments disqus respond reply replies pagination pager toolbar search form alert".split()
+    "recommendations widget comment comments disqus respond reply replies pagination pager toolbar search alert".split()
 )
+#: Words that name the head of a page, or of its article.
+HEADERS = frozenset(["header", "masthead"])
+#: First words of names that tell what an element is about, and last words of those that tell its state.
+ABOUT, STATE = frozenset("category tag type status format author has with no is".split()), frozenset("open closed on off enabled disabled".split())
 
 #: Capacities, in tenths: main text or boilerplate by its container, then by the block itself.
 IN_ARTICLE, IN_MARGIN, OUTSIDE_ARTICLE, HEADING, PER_WORD, MOST_WORDS, LINKED = 120, 400, 120, 20, 2, 60, 60
+#: The same for an article or main element that is named like something else.
+IN_DOUBT = 60
 #: Capacities of the edges between neighbours on the page and between blocks of one parent.
 NEXT, SIBLING = 8, 12
 
 
+class Element(NamedTuple):
+    """An open element. ``margin`` is the capacity towards boilerplate that its blocks get."""
+
+    name: str
+    number: int = 0
+    silent: bool = False
+    margin: int = 0
+    article: bool = False
+    #: The innermost container around it that holds no main text unless it holds the article.
+    box: int = 0
+
+
 class Page:
     """The blocks of one page: their text, capacities and parent elements."""
 
@@ -59,22 +78,44 @@ class Page:
         self.texts: list[str] = []
         self.gains: list[int] = []
         self.parents: list[int] = []
-        self.article: list[bool] = []
-        # Open elements: name, number, silent, marginal, in an article.
-        self.open: list[tuple[str, int, bool, bool, bool]] = [("", 0, False, False, False)]
+        # For each block: its margin, whether it is in an article, and its box.
+        self.places: list[tuple[int, bool, int]] = []
+        # For each box: the box around it, and whether it is a plain container. Box 0 is the page.
+        self.boxes: list[list] = [[0, True]]
+        self.form = 0
+        self.open: list[Element] = [Element("")]
         self.count: dict[str, int] = {}
         self.parts: list[str] = []
         self.linked = self.letters = 0
         self.in_link = False
         self._read(html)
-        if any(self.article):
-            self.gains = [g if own else g - OUTSIDE_ARTICLE for g, own in zip(self.gains, self.article)]
+        self._weigh()
+
+    def _weigh(self) -> None:
+        """Settle the capacities that depend on where the article turned out to be."""
+        marginal = []
+        for around, plain in self.boxes:
+            marginal.append(not plain or bool(marginal and marginal[around]))
+        margins = [IN_MARGIN if marginal[box] else margin for margin, _, box in self.places]
+        inside = [article and margin < IN_MARGIN for margin, (_, article, _) in zip(margins, self.places)]
+        outside = OUTSIDE_ARTICLE if any(inside) else 0
+        self.gains = [gain - margin - outside * (not own) for gain, margin, own in zip(self.gains, margins, inside)]
 
     def _read(self, html: str) -> None:
-        at, number = 0, 0
+        at, number, strict = 0, 0, True
         while m := MARKUP.search(html, at):
+            if m[0] == "<!--":
+                end = html.find("-->", m.end()) + 3
+                end = end if end > 2 else len(html)
+            else:
+                rest = TAG_REST.match(html, m.end()) if strict else None
+                # Without such an end here there is none for later tags: they end at the next bracket.
+                strict = rest is not None
+                end = rest.end() if rest else html.find(">", m.end()) + 1
+                if not end:
+                    break
             self._text(html[at : m.start()])
-            at = m.end()
+            at = end
             if not (name := (m[2] or "").lower()):
                 continue
             if m[1]:
@@ -84,10 +125,10 @@ class Page:
                     self._end_block()
             else:
                 number += 1
-                self._start(name, m[3], number)
+                self._start(name, html[m.end() : end - 1], number)
                 if name in VERBATIM:
-                    end = re.compile(rf"</{name}\b", re.IGNORECASE).search(html, at)
-                    at = end.start() if end else len(html)
+                    closing = re.compile(rf"</{name}\b", re.IGNORECASE).search(html, at)
+                    at = closing.start() if closing else len(html)
         self._text(html[at:])
         self._end_block()
 
@@ -98,24 +139,41 @@ class Page:
             if key in ("class", "id", "role"):
                 for label in value.split():
                     named = [w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", label)]
-                    words.update([] if named[:1] in (["has"], ["with"], ["no"]) else named)
+                    if named and named[0] not in ABOUT and named[-1] not in STATE:
+                        words |= {named[0], named[-1]}
             elif key == "style":
                 hidden |= re.search(r"display\s*:\s*none", value, re.IGNORECASE) is not None
             elif key in ("hidden", "aria-hidden"):
                 hidden |= value.lower() != "false"
-        marginal = name not in ("html", "body", "main") and not words.isdisjoint(MARGINAL_WORDS)
+        above = self.open[-1]
+        named_so = not words.isdisjoint(MARGINAL_WORDS) or (not above.article and not words.isdisjoint(HEADERS))
+        marginal = name not in ("html", "body") and named_so
         if name in INLINE and not (marginal or hidden or self.count.get(name)):
             self.in_link |= name == "a"
             return
         self._end_block()
         if name in SELF_CLOSING:
             self.in_link = False
-            if self.open[-1][0] == name:
+            if self.open[-1].name == name:
                 self._pop()
-        _, _, silent, margin, article = self.open[-1]
-        article = article or name in ("article", "main")
-        margin = margin or marginal or name in MARGINAL or (name == "header" and not article)
-        self.open.append((name, number, silent or hidden or name in SILENT, margin, article))
+        above = self.open[-1]
+        box, margin, article = above.box, above.margin, above.article or name in ("article", "main")
+        if name in ("article", "main"):
+            margin = max(margin, IN_DOUBT * marginal)
+        elif name in MARGINAL or (name == "header" and not article):
+            margin = IN_MARGIN
+        elif marginal or (name == "form" and not self.form):
+            self.boxes.append([box, False])
+            box = len(self.boxes) - 1
+            self.form = box if name == "form" else self.form
+        if name in ("article", "main", "h1"):
+            self.boxes[self.form][1] = True
+        if name == "main" or (name == "h1" and article):
+            around = box
+            while not self.boxes[around][1] or around == self.form != 0:
+                self.boxes[around][1] = True
+                around = self.boxes[around][0]
+        self.open.append(Element(name, number, above.silent or hidden or name in SILENT, margin, article, box))
         self.count[name] = self.count.get(name, 0) + 1
 
     def _close(self, name: str) -> None:
@@ -128,12 +186,13 @@ class Page:
                 pass
 
     def _pop(self) -> str:
-        name = self.open.pop()[0]
+        name = self.open.pop().name
         self.count[name] -= 1
+        self.form *= name != "form" or self.count[name] > 0
         return name
 
     def _text(self, raw: str) -> None:
-        if raw and not self.open[-1][2]:
+        if raw and not self.open[-1].silent:
             self.parts.append(raw)
             self.letters += len(raw)
             self.linked += len(raw) * self.in_link
@@ -141,13 +200,13 @@ class Page:
     def _end_block(self) -> None:
         words = unescape("".join(self.parts)).split() if self.parts else []
         if words:
-            name, number, _, margin, article = self.open[-1]
+            element = self.open[-1]
             gain = min(MOST_WORDS, PER_WORD * len(words)) - LINKED * self.linked // self.letters
-            gain += HEADING * (name in ("h1", "h2", "h3")) + IN_ARTICLE * article - IN_MARGIN * margin
+            gain += HEADING * (element.name in ("h1", "h2", "h3")) + IN_ARTICLE * element.article
             self.texts.append(" ".join(words))
             self.gains.append(gain)
-            self.parents.append(number if name not in SELF_CLOSING else self.open[-2][1])
-            self.article.append(article and not margin)
+            self.parents.append(element.number if element.name not in SELF_CLOSING else self.open[-2].number)
+            self.places.append((element.margin, element.article, element.box))
         self.parts, self.linked, self.letters = [], 0, 0
 
     def main_text(self) -> str:
