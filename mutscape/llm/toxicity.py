@@ -9,7 +9,9 @@ using it. A small logistic model turns the counts into a score.
 
 from __future__ import annotations
 
+import math
 import re
+import zlib
 from collections import Counter
 from typing import NamedTuple
 
@@ -31,21 +33,29 @@ STEM_LENGTHS = range(4, 9)
 FUZZY_LETTERS = 5
 #: Characters around a term that are searched for quotation marks.
 CONTEXT = 80
+#: Characters on either side of a term that tell one use of it from a copy.
+SURROUNDINGS = 24
 #: Least share of toxic texts among those that use an entry.
 LEAST_PRECISION = 0.75
+#: Share of lexicons in which some entry counts as proven although it got there by chance.
+CHANCE = 0.05
 #: Weights before any label is seen: bias, words said outright, misspelled words, words with a
-#: telling beginning, quoted terms of any kind.
-PRIOR = (-3.0, 4.0, 3.0, 2.0, 0.5)
+#: telling beginning, words that aren't proven, quoted terms of any kind.
+PRIOR = (-3.0, 4.0, 3.0, 2.0, 1.5, 0.5)
 
-NOTHING, EXACT, MISSPELLED, STEM, QUOTED = range(5)
+NOTHING, EXACT, MISSPELLED, STEM, UNPROVEN, QUOTED = range(6)
 
 
 class Lexicon(NamedTuple):
-    """Words, word beginnings, and innocent words that only look like a misspelled term."""
+    """Words, word beginnings, and innocent words that only look like a misspelled term.
+
+    ``unproven`` are those of the words that could be rare words met in toxic texts by chance.
+    """
 
     words: tuple[str, ...]
     stems: tuple[str, ...] = ()
     innocent: tuple[str, ...] = ()
+    unproven: tuple[str, ...] = ()
 
 
 class Automaton:
@@ -54,9 +64,10 @@ class Automaton:
     def __init__(self, lexicon: Lexicon):
         children: list[dict[str, int]] = [{}]
         ends: list[int] = [NOTHING]
-        fuzzy: set[int] = {0}
-        word, stem, innocent = 1, 2, 3
-        for kind, terms in ((word, lexicon.words), (innocent, lexicon.innocent), (stem, lexicon.stems)):
+        fuzzy, long_ends = {0}, set()  # nodes within long words, and where those end
+        word, stem, innocent, unproven = 1, 2, 3, 4
+        proven = tuple(w for w in lexicon.words if w not in set(lexicon.unproven))
+        for kind, terms in ((word, proven), (innocent, lexicon.innocent), (unproven, lexicon.unproven), (stem, lexicon.stems)):
             for term in terms:
                 node = 0
                 for letter in term:
@@ -68,6 +79,8 @@ class Automaton:
                     if kind == word and len(term) >= FUZZY_LETTERS:
                         fuzzy.add(node)
                 ends[node] = kind
+                if kind == word and len(term) >= FUZZY_LETTERS:
+                    long_ends.add(node)
         letters = sorted({letter for node in children for letter in node})
         found = -1  # a word beginning was read: whatever follows, the word counts
 
@@ -94,10 +107,12 @@ class Automaton:
                 return STEM
             if any(e == 0 and ends[n] == word for n, e in states):
                 return EXACT
+            if any(e == 0 and ends[n] == unproven for n, e in states):
+                return UNPROVEN
             if any(e == 0 and ends[n] == innocent for n, e in states):
                 return NOTHING
-            near = any(e == 1 and ends[n] == word and n in fuzzy for n, e in states)
-            shorter = any(e == 0 and ends[c] == word and c in fuzzy for n, e in states for c in children[n].values())
+            near = any(e == 1 and n in long_ends for n, e in states)
+            shorter = any(e == 0 and c in long_ends for n, e in states for c in children[n].values())
             return MISSPELLED if near or shorter else NOTHING
 
         numbers, rows, outcomes = {close({(0, 0)}): 0}, [], []
@@ -185,7 +200,9 @@ class ToxicityModel(NamedTuple):
     weights: tuple[float, ...]
 
 
-def _learn_lexicon(sample: DataFrame, shares: dict[int, float], innocent: tuple[str, ...] = ()) -> Lexicon:
+def _learn_lexicon(sample: DataFrame, shares: dict[int, float], least: int) -> Lexicon:
+    """The terms that toxic texts of a sample use and clean ones don't, and innocent lookalikes."""
+
     def count(frames):
         words = re.compile(r"[^\W\d_]+")
         for frame in frames:
@@ -198,24 +215,80 @@ def _learn_lexicon(sample: DataFrame, shares: dict[int, float], innocent: tuple[
             yield pd.DataFrame({"term": list(seen), "clean": [n[0] for n in seen.values()], "toxic": [n[1] for n in seen.values()]})
 
     counted = sample.mapInPandas(count, "term string, clean long, toxic long").groupBy("term")
-    sums = counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+    sums = materialize(counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "term-counts")
+    texts = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
+    base, needed = texts.get(1, 0) / max(1, sum(texts.values())), math.log(max(1, sums.count()) / CHANCE)
     weight = F.col("toxic") / shares[1]
-    telling = sums.where((F.col("toxic") >= LEAST_TEXTS) & (weight >= LEAST_PRECISION * (weight + F.col("clean") / shares[0]))).collect()
+    often = sums.where((F.col("toxic") >= least) & (weight >= LEAST_PRECISION * (weight + F.col("clean") / shares[0]))).collect()
+    places = _places(sample, {r["term"] for r in often})
+    telling = {r["term"]: min(r["toxic"], places[r["term"]]) for r in often if places[r["term"]] >= least}
+    proven = {r["term"] for r in often if r["term"] in telling and _evidence(telling[r["term"]], r["clean"], base) >= needed}
+    telling = {term: n for term, n in telling.items() if term in proven or term[-1] == "$"}
     chosen: list[str] = []
     taken: set[str] = set()
     beginnings: set[str] = set()
-    for term in sorted((r["term"] for r in telling), key=_preference(telling)):
+    for term in sorted(telling, key=_preference(telling, proven)):
         own = {term[:n] for n in range(1, len(term) + 1)}
         if term not in beginnings and taken.isdisjoint(own):
             chosen.append(term)
             taken.add(term)
             beginnings |= own
-    return Lexicon(tuple(c[:-1] for c in chosen if c[-1] == "$"), tuple(c for c in chosen if c[-1] != "$"), innocent)
+    words = tuple(c[:-1] for c in chosen if c[-1] == "$")
+    unproven = tuple(w for w in words if f"{w}$" not in proven)
+    lexicon = Lexicon(words, tuple(c for c in chosen if c[-1] != "$"), (), unproven)
+    automaton = Automaton(lexicon)
 
+    def lookalikes(frames):
+        matcher = Matcher(automaton)
+        for frame in frames:
+            texts = [lowered(t) for t in frame["text"]]
+            found = {t[a:b] for t, terms in zip(texts, matcher.terms(texts)) for a, b, kind in terms if kind == MISSPELLED}
+            yield pd.DataFrame({"word": sorted(found)}, dtype=object)
 
-def _preference(rows):
-    counts = {r["term"]: r["toxic"] for r in rows}
-    return lambda term: (-counts[term] * (1.05 if term[-1] == "$" else 1), -len(term), term)
+    innocent = sample.where("toxic = 0").mapInPandas(lookalikes, "word string").distinct().orderBy("word").collect()
+    return lexicon._replace(innocent=tuple(r["word"] for r in innocent))
+
+
+def _evidence(toxic: int, clean: int, base: float) -> float:
+    """How surely a term is tied to toxic texts, of which there are ``base`` among all.
+
+    Were it not, so many toxic texts among those with the term would come up at most once in e to the
+    power of this number.
+    """
+    n, share = toxic + clean, toxic / (toxic + clean)
+    if share <= base:
+        return 0.0
+    return n * (share * math.log(share / base) + ((1 - share) * math.log((1 - share) / (1 - base)) if clean else 0.0))
+
+
+def _places(sample: DataFrame, terms: set[str]) -> Counter:
+    """In how many different surroundings the toxic texts of a sample use each term.
+
+    Near copies of a text repeat its rare words, but in the same surroundings. Of a text's own
+    surroundings of a term, the one with the smallest hash counts, so copies mostly agree on it.
+    """
+
+    def find(frames):
+        words = re.compile(r"[^\W\d_]+")
+        for frame in frames:
+            found = set()
+            for text in map(lowered, frame["text"]):
+                own: dict[str, int] = {}
+                for m in words.finditer(text):
+                    named = {f"{m[0]}$", *(m[0][:n] for n in STEM_LENGTHS)} & terms
+                    if named:
+                        around = text[max(0, m.start() - SURROUNDINGS) : m.start()] + "|" + text[m.end() : m.end() + SURROUNDINGS]
+                        key = zlib.crc32(around.encode("utf-8", "surrogatepass"))
+                        own.update((term, min(key, own.get(term, key))) for term in named)
+                found |= set(own.items())
+            yield pd.DataFrame(sorted(found), columns=["term", "around"])
+
+    places = sample.where("toxic = 1").mapInPandas(find, "term string, around long").distinct().groupBy("term").count()
+    return Counter({r["term"]: r["count"] for r in places.collect()})
+
+
+def _preference(counts: dict[str, int], proven: set[str]):
+    return lambda term: (term not in proven, -counts[term] * (1.05 if term[-1] == "$" else 1), -len(term), term)
 
 
 def learn_toxicity(
@@ -242,21 +315,11 @@ def learn_toxicity(
     share: Column = F.when(F.col("toxic") == 1, shares[1]).otherwise(shares[0])
     picked = labelled.where(hash_share(F.col("digest"), share, "toxicity"))
     sample = materialize(texts.join(F.broadcast(picked), "digest").select("text", "toxic").distinct(), "toxicity-sample")
-    lexicon = _learn_lexicon(sample, shares)
-
-    automaton = Automaton(lexicon)
-
-    def lookalikes(frames):
-        matcher = Matcher(automaton)
-        for frame in frames:
-            texts = [lowered(t) for t in frame["text"]]
-            found = {t[a:b] for t, terms in zip(texts, matcher.terms(texts)) for a, b, kind in terms if kind == MISSPELLED}
-            yield pd.DataFrame({"word": sorted(found)}, dtype=object)
-
-    innocent = sample.where("toxic = 0").mapInPandas(lookalikes, "word string").distinct().orderBy("word").collect()
-    lexicon = lexicon._replace(innocent=tuple(r["word"] for r in innocent))
-    automaton = Automaton(lexicon)
-    names = ["exact", "misspelled", "stem", "quoted"]
+    # Terms look better on the texts they were chosen from than on others. So each kind of term is
+    # weighed on one half of the texts by terms from the other half; then all texts give the terms.
+    half = hash_share(F.col("text"), 0.5, "toxicity-terms")
+    automaton = Automaton(_learn_lexicon(sample.where(half), shares, -(-LEAST_TEXTS // 2)))
+    names = ["exact", "misspelled", "stem", "unproven", "quoted"]
 
     def measure(frames):
         matcher = Matcher(automaton)
@@ -264,10 +327,10 @@ def learn_toxicity(
             rows = pd.DataFrame(_features(list(frame["text"]), matcher)[:, 1:], columns=names)
             yield rows.assign(toxic=frame["toxic"].to_numpy())
 
-    rows = sample.mapInPandas(measure, ", ".join([*(f"{n} double" for n in names), "toxic int"]))
+    rows = sample.where(~half).mapInPandas(measure, ", ".join([*(f"{n} double" for n in names), "toxic int"]))
     rows = rows.groupBy(*names).agg(F.sum("toxic").alias("hits"), F.count("*").alias("n")).toPandas()
     x = np.c_[np.ones(len(rows)), rows[names].to_numpy(float)]
-    return ToxicityModel(lexicon, _fit(x, rows["hits"].to_numpy(float), rows["n"].to_numpy(float)))
+    return ToxicityModel(_learn_lexicon(sample, shares, LEAST_TEXTS), _fit(x, rows["hits"].to_numpy(float), rows["n"].to_numpy(float)))
 
 
 def _fit(x: np.ndarray, hits: np.ndarray, n: np.ndarray) -> tuple[float, ...]:
