@@ -24,8 +24,8 @@ SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WINDOW = 10
 #: Words by which the parts of a near match may be shifted against each other.
 SLACK = 3
-#: Least share of an item's rare terms in a near match.
-NEAR_SHARE = 0.6
+#: Least share of an item's rare terms in a near match, and how many of them are looked up at least.
+NEAR_SHARE, NEAR_TERMS = 0.6, 4
 
 
 def text_words(text: Column) -> Column:
@@ -91,7 +91,11 @@ def _passages(items: DataFrame, window: int) -> DataFrame:
 
 
 def _rare_terms(docs: DataFrame, passages: DataFrame, window: int) -> DataFrame:
-    """The places of the two rarest terms of every window that the texts could hold."""
+    """The places of the terms to look up for each passage.
+
+    These are the two rarest terms of every window that the texts could hold. Where they are few, the
+    next rarest terms of the passage join them, so that short passages have near matches too.
+    """
     counts = docs.select(F.explode(text_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     places = passages.select("passage", "length", F.size("words").alias("size"), F.posexplode("words").alias("place", "term"))
     counted = places.join(counts.join(places.select("term").distinct(), "term", "left_semi"), "term", "left")
@@ -101,6 +105,11 @@ def _rare_terms(docs: DataFrame, passages: DataFrame, window: int) -> DataFrame:
     inside = counted.select("passage", F.explode(starts).alias("start"), rank.alias("t"))
     two = inside.groupBy("passage", "start").agg(F.slice(F.sort_array(F.collect_list("t")), 1, 2).alias("two"))
     chosen = two.where(F.col("two")[0]["n"] > 0).select("passage", F.explode("two").alias("t")).select("passage", "t.term", "t.place").distinct()
+    enough = chosen.groupBy("passage").agg(F.count("*").alias("k")).where(F.col("k") >= NEAR_TERMS)
+    known = counted.where("n > 0").join(enough, "passage", "left_anti").groupBy("passage").agg(
+        F.slice(F.sort_array(F.collect_list(rank)), 1, NEAR_TERMS).alias("rarest")
+    )
+    chosen = chosen.union(known.select("passage", F.explode("rarest").alias("t")).select("passage", "t.term", "t.place")).distinct()
     return chosen.join(chosen.groupBy("passage").agg(F.count("*").alias("n_rare")), "passage").select("term", "passage", "place", "n_rare")
 
 
@@ -137,4 +146,4 @@ def _near(hits: DataFrame) -> DataFrame:
     shifted = F.floor((F.col("begin") + SLACK) / step)
     spread = hits.select("id", "passage", "place", "n_rare", F.explode(F.array(F.struct(F.lit(0), area), F.struct(F.lit(1), shifted))).alias("area"))
     met = spread.distinct().groupBy("id", "passage", "area", "n_rare").agg(F.count("*").alias("k"))
-    return met.where((F.col("k") > 2) & (F.col("k") >= NEAR_SHARE * F.col("n_rare"))).select("id", "passage").distinct()
+    return met.where((F.col("k") > 1) & (F.col("k") >= NEAR_SHARE * F.col("n_rare"))).select("id", "passage").distinct()

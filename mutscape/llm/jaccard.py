@@ -236,14 +236,7 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, read: Callabl
     sets = materialize(read(texts, ORDERS[1:], True), "sets")
     pairs = _agreeing(pairs, sets, [f"p{i}" for i in range(len(ORDERS) - 1)], percent)
 
-    def compare(batches):
-        for batch in batches:
-            kept = []
-            left, right = batch.column("a_shingles"), batch.column("b_shingles")
-            for i in range(len(batch)):
-                x, y = (side[i].values.to_numpy(zero_copy_only=False) for side in (left, right))
-                common = len(np.intersect1d(x, y, assume_unique=True))
-                kept.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
-
-    return _attach(pairs, sets, "shingles").mapInArrow(compare, "a long, b long").distinct()
+    # Sets are compared row by row inside the engine, so only one pair's sets are in memory at a time.
+    both = _attach(pairs, sets, "n", "shingles")
+    common = F.size(F.array_intersect("a_shingles", "b_shingles"))
+    return both.where(common * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent).select("a", "b").distinct()

@@ -143,16 +143,18 @@ def nearest_vectors(
 
     ``is_query`` is a condition on ``id_col``; every row of ``df`` can be found, except by
     itself. ``score`` is the Euclidean distance; of equally near vectors the smaller id comes
-    first. Null ids, and vectors that are null, zero, not finite, or not of the commonest length,
-    take no part. Rows that repeat an id and vector count once; of an id with several vectors
+    first. Null ids, and vectors that are null, zero or not finite, take no part. Vectors are near
+    only to others of their length: the router is learnt for the commonest length, and each
+    other length is one partition, searched in full. Rows that repeat an id and vector count once; of an id with several vectors
     the nearest counts.
     """
     rows = df.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), is_query.alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & _usable(F.col("vector")))
     sizes = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").limit(1).collect()
     size, total = (sizes[0]["size"], sizes[0]["count"]) if sizes else (1, 0)
-    rows = rows.where(F.size("vector") == size).withColumn("same", F.xxhash64("vector"))
-    picked = rows.where(hash_share(F.col("same"), min(1.0, SAMPLE / max(1, total)), "router")).select("vector")
+    rows = rows.withColumn("same", F.xxhash64("vector"))
+    common, other_part = F.size("vector") == size, (-F.size("vector")).alias("part")
+    picked = rows.where(common & hash_share(F.col("same"), min(1.0, SAMPLE / max(1, total)), "router")).select("vector")
     sample = picked.distinct().toPandas()["vector"]
     router = learn_router(np.stack(sorted(sample, key=tuple)) if len(sample) else np.zeros((0, size)))
     shared = df.sparkSession.sparkContext.broadcast(router)
@@ -177,9 +179,11 @@ def nearest_vectors(
     id_type = dict(rows.dtypes)["id"]
     single = rows.groupBy("same", "id").agg(F.first("vector").alias("vector"))
     kept = _smallest(single, "same", k + 1, "id").select("id", "vector")
-    filed = materialize(kept.mapInPandas(file, f"id {id_type}, vector array<double>, part int"), "filed-vectors")
+    filed = kept.where(common).mapInPandas(file, f"id {id_type}, vector array<double>, part int")
+    filed = materialize(filed.union(kept.where(~common).select("id", "vector", other_part)), "filed-vectors")
     asking = rows.where("asks").groupBy("same").agg(F.first("vector").alias("vector"))
-    asked = materialize(asking.mapInPandas(ask, "same long, vector array<double>, part int"), "routed-queries")
+    asked = asking.where(common).mapInPandas(ask, "same long, vector array<double>, part int")
+    asked = materialize(asked.union(asking.where(~common).select("same", "vector", other_part)), "routed-queries")
 
     blocks = lambda table, name, most: table.groupBy("part").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
     counts = F.broadcast(blocks(filed, "blocks", BLOCK).join(blocks(asked, "query_blocks", QUERY_BLOCK), "part"))
