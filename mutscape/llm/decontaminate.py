@@ -57,7 +57,7 @@ def find_leaks(
     rare = materialize(_rare_terms(docs, passages, window), "rare-terms")
 
     postings = docs.select("id", F.posexplode(text_words(F.col("text"))).alias("at", "term"))
-    hits = postings.join(rare, "term").select("id", "passage", (F.col("at") - F.col("place")).alias("begin"), "place", "n_rare")
+    hits = postings.join(rare, "term").select("id", "passage", (F.col("at") - F.col("place")).alias("begin"), "place", "n_rare", "exact")
     hits = materialize(hits, "hits")
 
     exact = _exact(docs, hits, passages, window)
@@ -94,7 +94,8 @@ def _rare_terms(docs: DataFrame, passages: DataFrame, window: int) -> DataFrame:
     """The places of the terms to look up for each passage.
 
     These are the two rarest terms of every window that the texts could hold. Where they are few, the
-    next rarest terms of the passage join them, so that short passages have near matches too.
+    next rarest terms of the passage join them, so that short passages have near matches too; those
+    serve near matches only and aren't ``exact``.
     """
     counts = docs.select(F.explode(text_words(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n"))
     places = passages.select("passage", "length", F.size("words").alias("size"), F.posexplode("words").alias("place", "term"))
@@ -109,13 +110,15 @@ def _rare_terms(docs: DataFrame, passages: DataFrame, window: int) -> DataFrame:
     known = counted.where("n > 0").join(enough, "passage", "left_anti").groupBy("passage").agg(
         F.slice(F.sort_array(F.collect_list(rank)), 1, NEAR_TERMS).alias("rarest")
     )
-    chosen = chosen.union(known.select("passage", F.explode("rarest").alias("t")).select("passage", "t.term", "t.place")).distinct()
-    return chosen.join(chosen.groupBy("passage").agg(F.count("*").alias("n_rare")), "passage").select("term", "passage", "place", "n_rare")
+    further = known.select("passage", F.explode("rarest").alias("t")).select("passage", "t.term", "t.place", F.lit(False))
+    every = chosen.withColumn("exact", F.lit(True)).union(further).groupBy("passage", "term", "place").agg(F.max("exact").alias("exact"))
+    sizes = every.groupBy("passage").agg(F.count("*").alias("n_rare"))
+    return every.join(sizes, "passage").select("term", "passage", "place", "n_rare", "exact")
 
 
 def _exact(docs: DataFrame, hits: DataFrame, passages: DataFrame, window: int) -> DataFrame:
     """Per text and passage with an occurring window: the text's places that are covered."""
-    agreed = hits.groupBy("id", "passage", "begin").agg(F.count("*").alias("k"))
+    agreed = hits.where("exact").groupBy("id", "passage", "begin").agg(F.count("*").alias("k"))
     agreed = agreed.join(passages, "passage").where((F.col("k") > 1) | (F.col("length") == 1)).drop("k")
     joined = docs.join(agreed, "id").withColumn("size", F.size("words"))
     whole = F.repeat(F.lit("1"), F.col("length"))
