@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from mutscape.llm.common import scan_texts
 
 MARK = "▁"
-#: Distinct words and pairs of pieces that a process remembers before it starts afresh.
+#: Distinct words that a process remembers, at most, and pairs of pieces before it starts afresh.
 REMEMBERED = 400_000
 
 
@@ -50,8 +50,14 @@ class PieceCoder:
         if any(MARK in piece.lstrip(MARK) or "\n" in piece for piece in self.ids):
             raise ValueError("the model has pieces that go on past the end of a word")
         self.longest = max(map(len, self.ids))
+        # Words used lately, and those used before them; what is used again moves to the first.
         self.words: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
         self.pairs: dict[tuple[str, str], bool] = {}
+        plain = [piece for piece in sorted(self.ids, key=lambda p: (-len(p), p)) if MARK not in piece][:400]
+        probe = " ".join(a + b for a, b in zip(plain, reversed(plain)))
+        if self.encode([probe])[0] != known.encode(probe):
+            raise ValueError("the model doesn't encode by merging pairs, so it isn't of the BPE type")
 
     def merged(self, text: str) -> list[str]:
         """Merge neighbours into the piece of the highest score until none is left."""
@@ -73,7 +79,9 @@ class PieceCoder:
 
     def learn(self, words: set[str]) -> None:
         """Encode distinct words in sorted order, sharing the states of common prefixes."""
+        ids, pairs, longest = self.ids, self.pairs, self.longest
         last: list[int] = [0]  # where the last piece of each prefix of the word begins
+        tails: list[str] = [""]  # that piece
         before = ""
         for word in sorted(words):
             same = 0
@@ -81,15 +89,20 @@ class PieceCoder:
                 if a != b:
                     break
                 same += 1
-            del last[same + 1 :]
+            del last[same + 1 :], tails[same + 1 :]
             for end in range(same + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                for start in range(max(0, end - longest), end):
                     piece = word[start:end]
-                    if piece in self.ids and (start == 0 or self._fits(word[last[start] : start], piece)):
-                        break
+                    if piece in ids:
+                        if start == 0:
+                            break
+                        fits = pairs.get((tails[start], piece))
+                        if self._fits(tails[start], piece) if fits is None else fits:
+                            break
                 else:
                     start = end - 1
                 last.append(start)
+                tails.append(word[start:end])
             before, found, end = word, [], len(word)
             while end:
                 piece, end = word[last[end] : end], last[end]
@@ -100,9 +113,12 @@ class PieceCoder:
         """The piece ids of each text; none for a null or empty one."""
         cut = re.compile(f"\n|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+")
         parts = [cut.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-        self.learn(set(chain.from_iterable(parts)).difference(self.words))
+        if len(self.words) > REMEMBERED // 2:
+            self.words, self.older = {}, self.words
+        new = set(chain.from_iterable(parts)).difference(self.words)
+        known = new & self.older.keys()
+        self.words.update((word, self.older[word]) for word in known)
+        self.learn(new - known)
         return [list(chain.from_iterable(map(self.words.__getitem__, p))) for p in parts]
 
     def decode(self, ids: list[int] | None) -> str:
