@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from mutscape.llm.common import scan_texts
 
 MARK = "▁"
-#: Distinct words that a process remembers, at most, and pairs of pieces before it starts afresh.
-REMEMBERED = 400_000
+#: Distinct words that a process remembers, and pairs of pieces for each of them.
+REMEMBERED, PAIRS_PER_WORD = 400_000, 4
 
 
 class PieceCoder:
@@ -49,11 +49,16 @@ class PieceCoder:
                 self.raw.append(piece.replace(MARK, " ").encode())
         if any(MARK in piece.lstrip(MARK) or "\n" in piece for piece in self.ids):
             raise ValueError("the model has pieces that go on past the end of a word")
-        self.longest = max(map(len, self.ids))
+        # The lengths of pieces by their last two letters, longest first; single letters always count.
+        sizes: dict[str, set[int]] = {}
+        for piece in self.ids:
+            sizes.setdefault(piece[-2:], {1}).add(len(piece))
+        self.sizes = {end: sorted(found, reverse=True) for end, found in sizes.items()}
         # Words used lately, and those used before them; what is used again moves to the first.
         self.words: dict[str, list[int]] = {}
         self.older: dict[str, list[int]] = {}
-        self.pairs: dict[tuple[str, str], bool] = {}
+        # Whether a piece can follow another, by both ids in one number.
+        self.pairs: dict[int, bool] = {}
         plain = [piece for piece in sorted(self.ids, key=lambda p: (-len(p), p)) if MARK not in piece][:400]
         probe = " ".join(a + b for a, b in zip(plain, reversed(plain)))
         if self.encode([probe])[0] != known.encode(probe):
@@ -71,17 +76,15 @@ class PieceCoder:
 
     def _fits(self, left: str, right: str) -> bool:
         """True if merging two pieces' letters gives back the two pieces."""
-        if (found := self.pairs.get((left, right))) is None:
-            if len(self.pairs) > REMEMBERED:
-                self.pairs.clear()
-            found = self.pairs[left, right] = self.merged(left + right) == [left, right]
-        return found
+        return self.merged(left + right) == [left, right]
 
     def learn(self, words: set[str]) -> None:
         """Encode distinct words in sorted order, sharing the states of common prefixes."""
-        ids, pairs, longest = self.ids, self.pairs, self.longest
+        if len(self.pairs) > PAIRS_PER_WORD * REMEMBERED:
+            self.pairs.clear()
+        ids, pairs, sizes = self.ids, self.pairs, self.sizes
         last: list[int] = [0]  # where the last piece of each prefix of the word begins
-        tails: list[str] = [""]  # that piece
+        tails: list[int] = [-1]  # the id of that piece, shifted to leave room for the next one's
         before = ""
         for word in sorted(words):
             same = 0
@@ -91,18 +94,25 @@ class PieceCoder:
                 same += 1
             del last[same + 1 :], tails[same + 1 :]
             for end in range(same + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    piece = word[start:end]
-                    if piece in ids:
+                for size in sizes.get(word[max(0, end - 2) : end], (1,)):
+                    if size > end:
+                        continue
+                    start = end - size
+                    piece = ids.get(word[start:end])
+                    if piece is not None:
                         if start == 0:
                             break
-                        fits = pairs.get((tails[start], piece))
-                        if self._fits(tails[start], piece) if fits is None else fits:
+                        pair = tails[start] + piece
+                        if (fits := pairs.get(pair) if tails[start] >= 0 else None) is None:
+                            fits = self._fits(word[last[start] : start], word[start:end])
+                            if tails[start] >= 0:
+                                pairs[pair] = fits
+                        if fits:
                             break
                 else:
-                    start = end - 1
+                    start, piece = end - 1, None  # a letter without a piece is written as bytes
                 last.append(start)
-                tails.append(word[start:end])
+                tails.append(-1 if piece is None else piece << 32)
             before, found, end = word, [], len(word)
             while end:
                 piece, end = word[last[end] : end], last[end]
