@@ -12,6 +12,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Folders that ``materialize`` wrote in this process, by name.
+_stored: dict[str, str] = {}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The shared folder for intermediate tables, taken from ``spark.checkpoint.dir``."""
@@ -36,9 +39,20 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_scratch_path(df.sparkSession, name)
     df.write.parquet(path)
+    _stored[path.rsplit("/", 1)[1]] = path
     return df.sparkSession.read.parquet(path)
 
 
+def release(table: DataFrame) -> None:
+    """Delete a table that ``materialize`` stored in this run, once nothing reads it any more."""
+    spark = table.sparkSession
+    for folder in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+        name = folder.rsplit("/", 1)[1]
+        if name in _stored:
+            path = spark._jvm.org.apache.hadoop.fs.Path(_stored.pop(name))
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's configured shuffle partition count, used to size range partitioning."""
     value = spark.conf.get("spark.sql.shuffle.partitions", "200")
