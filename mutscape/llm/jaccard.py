@@ -10,8 +10,11 @@ bits in the sets' signatures, whose bits tell whether a set has an odd number of
 
 A shingle in many prefixes would still give a number of pairs that grows with its square.
 Each such list is therefore compared with one member first. Texts found similar that way are
-merged, and what remains are pairs between different groups, compared from the smaller side.
-No link between groups is lost, because groups are only merged along verified links.
+merged into groups. Then what is outside a list's largest group is compared with one member of
+that group, another one in each list, and merged again. A member that its whole list has been
+compared with leaves the list, so short lists are soon done with. Only pairs between groups that are still
+apart are compared one by one, from the smaller side. No link between groups is lost, because
+groups are only merged along verified links.
 """
 
 from __future__ import annotations
@@ -30,7 +33,7 @@ from pyspark.sql import functions as F
 from mutscape.llm.common import text_blocks
 from mutscape.llm.components import connected_components
 from mutscape.llm.words import WordHasher, mix
-from mutscape.session import materialize
+from mutscape.session import materialize, release
 
 #: Seeds of the orders; the first one finds candidates, the others filter them.
 ORDERS = (11, 23, 37)
@@ -38,8 +41,10 @@ ORDERS = (11, 23, 37)
 FREQUENT = 200_000
 #: Shingles that a task counts at a time.
 COUNTED = 1 << 22
+#: Times that each list is compared with one of its members before pairs are listed; it only affects speed.
+PIVOTS = 3
 #: Columns of a set's signature, 64 bits each.
-SIGNATURE = ("bits0", "bits1")
+SIGNATURE = ("bits0", "bits1", "bits2", "bits3")
 
 
 def similar_texts(
@@ -61,7 +66,7 @@ def similar_texts(
     nodes = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), *firsts)
     nodes = materialize(nodes, "nodes")
     links = _links(nodes, lambda pairs: _verified(docs, nodes, pairs, read, percent), percent)
-    groups = connected_components(materialize(links, "similar"))
+    groups = connected_components(links)
     named = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))
     found = named.join(smallest, "component").select("node", "component_id")
@@ -175,38 +180,47 @@ def _links(nodes: DataFrame, verified: Callable[[DataFrame], DataFrame], percent
     shared = postings.groupBy("token").agg(F.count("*").alias("k")).where("k > 1")
     # Two similar sets are in the same or in neighbouring size classes, so in a common cell.
     size_class = F.floor(F.log("n") / math.log(100 / (percent - 0.01))).cast("int")
-    cells = materialize(
-        postings.join(shared.select("token"), "token").select(
-            "token", F.explode(F.array(size_class, size_class + 1)).alias("cell"), *member
-        ),
-        "cells",
-    )
     key = ["token", "cell"]
+    cells = postings.join(shared.select("token"), "token").select(
+        "token", F.explode(F.array(size_class, size_class + 1)).alias("cell"), *member
+    )
+
+    def with_pivots(cells: DataFrame) -> DataFrame:
+        """Cells of several groups, each row with one member of its cell's largest group."""
+        pivot = F.struct("group", F.xxhash64("node", "token").alias("draw"), *member)
+        ends = cells.groupBy(*key).agg(F.min("group").alias("smallest"), F.max(pivot).alias("other"))
+        mixed = ends.where(F.col("smallest") != F.col("other.group")).select(*key, "other")
+        return materialize(cells.join(mixed, key), "cells")
 
-    def candidates(left: DataFrame, right: DataFrame, apart: Column) -> DataFrame:
+    def candidates(pairs: DataFrame) -> DataFrame:
         sizes = F.least("n", "other.n") * 100 >= F.greatest("n", "other.n") * percent
         # Where two sets share their first shingle, all earlier ones are in only one of them.
         before = F.col("place") + F.col("other.place")
         unequal = sum(F.bit_count(F.col(bits).bitwiseXOR(F.col(f"other.{bits}"))) for bits in SIGNATURE)
         both = F.col("n") + F.col("other.n")
         close = _may_differ(before, both, percent) & _may_differ(unequal, both, percent)
-        pairs = left.join(right, key).where(apart & sizes & close)
+        pairs = pairs.where((F.col("group") != F.col("other.group")) & sizes & close)
         return pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b")).distinct()
 
-    first = cells.groupBy(*key).agg(F.min(F.struct(*member)).alias("other"))
-    near = materialize(verified(candidates(cells, first, F.col("node") != F.col("other.node"))), "near")
-
-    groups = connected_components(near)
-    groups = groups.join(groups.groupBy("component").agg(F.count("*").alias("members")), "component")
-    grouped = cells.join(groups, "node", "left").withColumn(
-        "group", F.struct(F.coalesce("members", F.lit(1)).alias("members"), F.coalesce("component", "node").alias("component"))
-    )
-    grouped = materialize(grouped.select(*key, *member, "group"), "grouped")
-    ends = grouped.groupBy(*key).agg(F.min("group").alias("smallest"), F.max("group").alias("largest")).where("smallest <> largest")
-    mixed = grouped.join(ends.select(*key, "largest"), key)
-    others = mixed.select(*key, F.struct(*member, "group").alias("other"))
-    rest = candidates(mixed.where("group <> largest"), others, F.col("group") != F.col("other.group"))
-    return near.union(verified(rest))
+    alone = F.struct(F.lit(1).cast("long").alias("members"), F.col("node").alias("component"))
+    cells = with_pivots(cells.withColumn("group", alone))
+    links = None
+    for _ in range(PIVOTS):
+        near = verified(candidates(cells))
+        links = near if links is None else links.union(near)
+        groups = connected_components(links)
+        sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+        merged = groups.join(sizes, "component").select("node", F.struct("members", "component").alias("merged"))
+        # The pivot has been compared with all other groups of its list, so it leaves the list.
+        compared = cells
+        regrouped = cells.where(F.col("node") != F.col("other.node")).drop("other").join(materialize(merged, "groups"), "node", "left")
+        cells = with_pivots(regrouped.withColumn("group", F.coalesce("merged", "group")).drop("merged"))
+        release(compared)
+    others = cells.select(*key, F.struct(*member, "group").alias("other"))
+    rest = cells.where(F.col("group") != F.col("other.group")).drop("other").join(others, key)
+    links = links.union(verified(candidates(rest)))
+    release(cells)
+    return links
 
 
 def _attach(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
@@ -229,14 +243,18 @@ def _agreeing(pairs: DataFrame, sets: DataFrame, prefixes: list[str], percent: i
 
 
 def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, read: Callable, percent: int) -> DataFrame:
-    """Those candidate pairs that are similar: first by every order, then by whole sets."""
+    """Those candidate pairs that are similar, stored: first by every order, then by whole sets."""
     pairs = materialize(_agreeing(pairs, nodes, ["p0"], percent), "pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "id"), "node")
     texts = docs.join(wanted.select("id"), "id")
     sets = materialize(read(texts, ORDERS[1:], True), "sets")
-    pairs = _agreeing(pairs, sets, [f"p{i}" for i in range(len(ORDERS) - 1)], percent)
+    agreeing = _agreeing(pairs, sets, [f"p{i}" for i in range(len(ORDERS) - 1)], percent)
 
     # Sets are compared row by row inside the engine, so only one pair's sets are in memory at a time.
-    both = _attach(pairs, sets, "n", "shingles")
+    both = _attach(agreeing, sets, "n", "shingles")
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    return both.where(common * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent).select("a", "b").distinct()
+    alike = both.where(common * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent)
+    near = materialize(alike.select("a", "b").distinct(), "near")
+    release(pairs)
+    release(sets)
+    return near

@@ -3,6 +3,8 @@
 All texts here are made up for the tests.
 """
 
+import random
+
 from mutscape.llm import jaccard
 
 
@@ -16,3 +18,25 @@ def test_one_row_of_each_component_stays(spark):
     assert kept.columns == df.columns
     expected = [(1, near), (3, other), (None, "alone here"), (7, None), (8, None), (None, "")]
     assert sorted(map(repr, map(tuple, kept.collect()))) == sorted(map(repr, expected))
+
+
+def test_groups_of_near_copies_are_linked_as_by_comparing_all_pairs(spark):
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(150):  # from nearly equal to just beyond the threshold
+        words = list(base)
+        for at in rng.sample(range(120), rng.choice([0, 1, 1, 2, 2, 3, 4, 5])):
+            words[at] = f"x{rng.randrange(40)}"
+        texts.append(words)
+    sets = [{tuple(words[i : i + 3]) for i in range(118)} for words in texts]
+    component = list(range(150))
+    for a in range(150):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]) and component[a] != component[b]:
+                low, high = sorted((component[a], component[b]))
+                component = [low if c == high else c for c in component]
+    df = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in jaccard.similar_texts(df).collect()}
+    assert len(set(component)) > 5
+    assert found == dict(enumerate(component))
