@@ -16,6 +16,7 @@ from mutscape.operators import score_stats as ss
 from mutscape.operators import structures as st
 from mutscape.operators import variants as vr
 from mutscape.operators.ordering import global_row_number
+from mutscape.operators.ranking import SCORE_COLS, labelled
 from mutscape.operators.ranking import global_rank as rank_scores
 from mutscape.operators.ranking import per_protein_extremes as protein_extremes
 from mutscape.operators.ranking import select_extremes as extremes
@@ -155,21 +156,15 @@ def score_csv_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_score_csvs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, str]:
     """Both score CSVs in a fresh scratch folder; returns the lines table and the folder."""
     proteins = proteins_of(spark, tables_dir)
-    current = current_of(spark, tables_dir, proteins, stored=True)
-    keyed = current.select(*sc.CURRENT_COLUMNS[:6]).join(
-        proteins.select("protein_id", "protein_ord"), "protein_id"
-    )
-    enum = global_row_number(keyed, ["protein_ord", "position", "mut_aa"], "enum_line", name="enum-order")
-    ranked = rank_scores(current, proteins).select(
-        "protein_id", "position", "mut_aa", F.col("saprot_rank").alias("sorted_line")
-    )
-    both = enum.join(ranked, ["protein_id", "position", "mut_aa"])
-    cols = ["protein_id", "position", "wt_aa", "mut_aa", "mutation", "saprot_score"]
-    both = materialize(both.select(*cols, "enum_line", "sorted_line"), "score-csv-lines")
+    ranked = rank_scores(current_of(spark, tables_dir, proteins, stored=True), proteins)
+    # Ranked rows are numbered once more and keep their rank, so the two numbers needn't be joined.
+    both = global_row_number(ranked.drop("mutation"), ["protein_ord", "position", "mut_aa"], "enum_line", name="score-csv-lines")
+    both = both.withColumnRenamed("saprot_rank", "sorted_line").drop("protein_ord")
     out = new_scratch_path(spark, "score-csv")
-    sinks.write_ordered_csv(both, cols, ["enum_line"], f"{out}/{SCORE_CSV}")
-    sinks.write_ordered_csv(both, cols, ["sorted_line"], f"{out}/{SORTED_SCORE_CSV}")
-    return both, out
+    cols = [labelled(c) for c in SCORE_COLS]
+    for line, other, name in [("enum_line", "sorted_line", SCORE_CSV), ("sorted_line", "enum_line", SORTED_SCORE_CSV)]:
+        sinks.write_csv(both.drop(other).orderBy(line).select(*cols), SCORE_COLS, f"{out}/{name}")
+    return both.select(*cols, "enum_line", "sorted_line"), out
 
 
 def score_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

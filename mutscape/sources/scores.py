@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mutscape.functions.columns import is_canonical, mutation_label, strip_ws
-from mutscape.operators.ordering import ordinal_within
 from mutscape.session import materialize
 from mutscape.sources.text import read_text_lines
 
@@ -177,8 +176,9 @@ def read_score_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
     Part files count in name order and rows in file order, so ``file_line`` is the row's
     line in the concatenated output (headers not counted). Within one input split rows
     arrive in file order; splits are ordered by their start offset. The read positions are
-    stored once so the numbering is computed from fixed values, and rows are numbered per
-    split with a small per-split offset table, never in one window over all rows.
+    stored once so the numbering is computed from fixed values. A split is read by one task from
+    start to end, so its rows' positions have no gaps: a small table with one row per split turns
+    them into lines, and no row is moved.
     """
     raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
     tagged = raw.select(
@@ -188,10 +188,11 @@ def read_score_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("_seq"),
     )
     stored = materialize(tagged, "score-csv-read")
-    numbered = ordinal_within(
-        stored, [], ["_file", "_split", "_seq"], F.struct("_file", "_split"), "file_line", dtype="long"
-    )
-    return cast_score_columns(numbered.drop("_file", "_split", "_seq"))
+    sizes = stored.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    before = Window.orderBy("_file", "_split").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select("_file", "_split", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    numbered = stored.join(F.broadcast(shifts), ["_file", "_split"]).withColumn("file_line", F.col("_seq") + F.col("_shift"))
+    return cast_score_columns(numbered.drop("_file", "_split", "_seq", "_shift"))
 
 
 def compare_score_csv(expected: DataFrame, back: DataFrame, line_col: str, file_label: str) -> DataFrame:

@@ -45,3 +45,22 @@ def test_ranked_rows_stay_for_the_selection(spark, capsys):
     assert [(r.saprot_rank, r.mutation, r.selection_group) for r in rows] == [
         (1, "A1C", None), (2, "A1D", "low_score"), (2, "A1D", "high_score"), (3, "A1E", None)
     ]
+
+
+def test_score_files_need_one_table_for_each_order(spark, tmp_path, monkeypatch, capsys):
+    lines_df(spark, ">p1\nA").selectExpr("cast(line_no AS long) AS line_id", "*").write.parquet(str(tmp_path / "fasta_lines.parquet"))
+    zero_scores(spark).write.parquet(str(tmp_path / "score_rows.parquet"))
+    names = []
+
+    def number(df, order, out_col, name):
+        names.append(name)
+        return kept(df, order, out_col, name=name)
+
+    kept = q.global_row_number
+    monkeypatch.setattr(q, "global_row_number", number)
+    both, out = q.write_score_csvs(spark, str(tmp_path))
+    assert names == ["score-csv-lines"]
+    assert sorted((r.enum_line, r.sorted_line) for r in both.collect()) == [(n, n) for n in range(1, 20)]
+    back = read_score_csv_in_order(spark, f"{out}/{q.SCORE_CSV}")
+    assert sorted(r.file_line for r in back.collect()) == list(range(1, 20))
+    assert "row_number" not in plan_of(back, capsys)
