@@ -1,12 +1,12 @@
 """Continuously maintained current-score table from score rows arriving as a stream.
 
-Rows are validated against the static protein table (a stream-static join). Valid rows
-feed a streaming aggregation that keeps, per variant, the row that wins by
-``(scored_at, received_at, file_name, line_no)``; a row arriving late still replaces an
-older score, and nothing is dropped for lateness, so no watermark is used: the state is
-exactly the current table (one row per variant). Each micro-batch's changed variants are
-written as an update folder keyed by batch id (rewriting the same folder on retry), and
-the current table is the latest row per variant over those updates. Invalid rows go to a
+Rows are validated against the static protein table (a stream-static join). Of the valid
+rows of a micro-batch, the one of each variant that wins by
+``(scored_at, received_at, file_name, line_no)`` is written to an update folder keyed by
+batch id (rewriting the same folder on retry), and the current table is the latest row per
+variant over those updates. A row arriving late still replaces an older score, and nothing
+is dropped for lateness. No state is carried from batch to batch, so a batch costs what its
+own rows cost, however many variants have a score. Invalid rows go to a
 Parquet quarantine sink. Both queries keep their progress in checkpoint folders, so a
 restarted job resumes without loss or double counting.
 """
@@ -20,9 +20,7 @@ from pyspark.sql import types as T
 from mutscape.sources.scores import (
     CURRENT_COLUMNS,
     SCORE_COLUMNS,
-    VARIANT_KEY,
     latest_per_variant,
-    winner_struct,
     with_reason,
 )
 
@@ -45,7 +43,7 @@ SCORE_ROW_SCHEMA = T.StructType(
 
 def _write_updates(updates_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{updates_dir}/batch={batch_id}")
+        latest_per_variant(batch).write.mode("overwrite").parquet(f"{updates_dir}/batch={batch_id}")
 
     return write
 
@@ -72,12 +70,8 @@ def run_current_score_stream(
     valid = checked.filter(F.col("reason").isNull()).withColumn(
         "mutation", F.upper(F.regexp_replace("mutation", r"^\s+|\s+$", ""))
     )
-    latest = valid.groupBy(*VARIANT_KEY).agg(
-        F.max(winner_struct("saprot_score", "run_id", "wt_aa", "mutation")).alias("_w")
-    )
     current_q = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(_write_updates(f"{out_dir}/updates"))
+        valid.writeStream.foreachBatch(_write_updates(f"{out_dir}/updates"))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/current")
         .trigger(availableNow=True)
         .start()
@@ -99,8 +93,7 @@ def run_current_score_stream(
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current score per variant from the stream's update folders."""
     updates = spark.read.parquet(f"{out_dir}/updates")
-    flat = updates.select(*VARIANT_KEY, "_w.*")
-    return latest_per_variant(flat).select(*CURRENT_COLUMNS)
+    return latest_per_variant(updates).select(*CURRENT_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:

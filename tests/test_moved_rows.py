@@ -64,3 +64,10 @@ def test_score_files_need_one_table_for_each_order(spark, tmp_path, monkeypatch,
     back = read_score_csv_in_order(spark, f"{out}/{q.SCORE_CSV}")
     assert sorted(r.file_line for r in back.collect()) == list(range(1, 20))
     assert "row_number" not in plan_of(back, capsys)
+
+
+def test_score_stream_keeps_no_state(spark, tmp_path):
+    zero_scores(spark).write.parquet(str(tmp_path / "in"))
+    proteins = ingest_proteins(lines_df(spark, ">p1\nA"))
+    assert run_current_score_stream(spark, str(tmp_path / "in"), proteins, str(tmp_path / "out")).count() == 19
+    assert not os.path.exists(tmp_path / "out" / "_checkpoints" / "current" / "state")
