@@ -104,17 +104,24 @@ def confidence_bands(current: DataFrame, residues: DataFrame) -> DataFrame:
 
 def score_file_integrity(score_rows: DataFrame) -> DataFrame:
     """Per delivered file: rows, distinct and repeated line numbers, gaps and runs."""
-    per_line = score_rows.groupBy("file_name", "line_no", "run_id").agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    per_file_line = per_line.groupBy("file_name", "line_no").agg(F.sum("_c").alias("_c"))
-    lines = per_file_line.groupBy("file_name").agg(
+    # Lines are marked in words of 64 bits, so that a task holds one row for 64 lines of a file.
+    line = F.col("line_no").cast("long")
+    per_run = score_rows.withColumn("_word", F.shiftright(line, 6)).groupBy("file_name", "_word", "run_id").agg(
+        F.count(F.lit(1)).alias("_c"),
+        F.bit_or(F.expr("shiftleft(1L, cast(pmod(line_no, 64) AS int))")).alias("_bits"),
+        F.max(line).alias("_max"),
+    )
+    per_word = per_run.groupBy("file_name", "_word").agg(
+        F.sum("_c").alias("_c"), F.bit_or("_bits").alias("_bits"), F.max("_max").alias("_max")
+    )
+    from_2 = F.when(F.col("_word") > 0, F.col("_bits")).when(F.col("_word") == 0, F.col("_bits").bitwiseAND(F.lit(~3)))
+    lines = per_word.groupBy("file_name").agg(
         F.sum("_c").cast("long").alias("rows"),
-        F.count(F.lit(1)).cast("long").alias("distinct_lines"),
-        F.max("line_no").cast("long").alias("max_line"),
-        F.count(F.when(F.col("line_no") >= 2, True)).cast("long").alias("_from2"),
+        F.sum(F.coalesce(F.bit_count("_bits"), F.lit(1))).cast("long").alias("distinct_lines"),
+        F.max("_max").alias("max_line"),
+        F.sum(F.coalesce(F.bit_count(from_2), F.lit(0))).cast("long").alias("_from2"),
     )
-    runs = per_line.select("file_name", "run_id").distinct().groupBy("file_name").agg(
+    runs = per_run.select("file_name", "run_id").distinct().groupBy("file_name").agg(
         F.count(F.lit(1)).cast("long").alias("runs")
     )
     return lines.join(runs, "file_name").select(

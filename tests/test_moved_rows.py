@@ -71,3 +71,10 @@ def test_score_stream_keeps_no_state(spark, tmp_path):
     proteins = ingest_proteins(lines_df(spark, ">p1\nA"))
     assert run_current_score_stream(spark, str(tmp_path / "in"), proteins, str(tmp_path / "out")).count() == 19
     assert not os.path.exists(tmp_path / "out" / "_checkpoints" / "current" / "state")
+
+
+def test_lines_of_a_file_are_counted_in_words(spark, capsys):
+    lines = [1, 2, 2, 63, 64, 65, 200]
+    found = score_file_integrity(spark.createDataFrame([("f", n, "r") for n in lines], "file_name string, line_no long, run_id string"))
+    assert [tuple(r) for r in found.collect()] == [("f", 7, 6, 1, 200, 194, 1)]
+    assert not [part for part in plan_of(found, capsys).split("hashpartitioning(")[1:] if "line_no" in part.split(")")[0]]
