@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from mutscape.functions.columns import score_sort_key
 from mutscape.operators.ordering import global_row_number
-from mutscape.operators.ranking import SCORE_COLS
+from mutscape.operators.ranking import SCORE_COLS, order_low
 from mutscape.plans.queries import proteins_of, table
 from mutscape.plans.score_table import name_batches
 from mutscape.session import materialize, new_scratch_path
@@ -82,12 +82,15 @@ class RankedTable:
         ranges = versions[-1]["ranges"] if versions else []
         applied = [*(versions[-1]["batches"] if versions else []), *names]
         columns = [c for c in COLUMNS if c not in ("place", "range")]
-        delivered = latest_per_variant(valid).join(valid.select("protein_id", "protein_ord").distinct(), "protein_id").select(*columns)
+        delivered = latest_per_variant(valid, extra_keys=("protein_ord",)).select(*columns)
         batch = materialize(delivered, "ranked-batch")
 
-        table = self._rows(ranges)
-        held = table.select(*VARIANT_KEY, F.struct(*WINS_BY).alias("held"), F.col("range").alias("left"))
-        winners = batch.join(held, VARIANT_KEY, "left").where(F.col("held").isNull() | (F.struct(*WINS_BY) > F.col("held"))).drop("held")
+        if ranges:
+            held = self._rows(ranges).select(*VARIANT_KEY, F.struct(*WINS_BY).alias("held"), F.col("range").alias("left"))
+            held = held.join(batch.select(*VARIANT_KEY), VARIANT_KEY, "left_semi")
+            winners = batch.join(held, VARIANT_KEY, "left").where(F.col("held").isNull() | (F.struct(*WINS_BY) > F.col("held"))).drop("held")
+        else:
+            winners = batch.withColumn("left", F.lit(None).cast("int"))
         bounds = F.array(*[F.from_json(F.lit(r["first"]), KEY) for r in ranges[1:]]).cast(f"array<{KEY}>")
         numbers = F.array(*[F.lit(r["range"]) for r in ranges]) if ranges else F.array(F.lit(-1))
         target = F.get(numbers, F.size(F.filter(bounds, lambda first: first <= _order_key())))
@@ -103,7 +106,7 @@ class RankedTable:
         kept = old.join(moved.select(*VARIANT_KEY), VARIANT_KEY, "left_anti")
         rows = kept.select(*columns, "range").union(moved.select(*columns, "range"))
         # Ranges follow one another in this order, so one numbering serves all of them.
-        numbered = global_row_number(rows.withColumn("key", _order_key()), ["key"], "number", name="rewritten-ranges")
+        numbered = global_row_number(rows, order_low(), "number", name="rewritten-ranges")
         sizes = {r["range"]: r for r in numbered.groupBy("range").agg(F.count("*").alias("rows"), F.min("number").alias("start")).collect()}
         following = max((r["range"] for r in ranges), default=-1) + 1
         pieces, start, new = {}, [], {}
@@ -120,8 +123,8 @@ class RankedTable:
         begins = F.ceil(piece * at["rows"] / at["pieces"])
         placed = numbered.withColumn("place", (local - begins + 1).cast("long")).withColumn("range", (at["first"] + piece).cast("int"))
         name = f"ranges from {min(r.start for r in new.values())}"
-        stored = add_part(placed.select(*COLUMNS, "key"), self.folder, name)
-        found = {r["range"]: r for r in stored.groupBy("range").agg(F.count("*").alias("rows"), F.to_json(F.min("key")).alias("first")).collect()}
+        stored = add_part(placed.select(*COLUMNS), self.folder, name)
+        found = {r["range"]: r for r in stored.groupBy("range").agg(F.count("*").alias("rows"), F.to_json(F.min(_order_key())).alias("first")).collect()}
         listed = []
         for r in ranges or [{"range": -1}]:
             if r["range"] not in touched:

@@ -78,3 +78,9 @@ def test_lines_of_a_file_are_counted_in_words(spark, capsys):
     found = score_file_integrity(spark.createDataFrame([("f", n, "r") for n in lines], "file_name string, line_no long, run_id string"))
     assert [tuple(r) for r in found.collect()] == [("f", 7, 6, 1, 200, 194, 1)]
     assert not [part for part in plan_of(found, capsys).split("hashpartitioning(")[1:] if "line_no" in part.split(")")[0]]
+
+
+def test_ranked_table_stores_no_second_key(spark, tmp_path):
+    proteins = ingest_proteins(lines_df(spark, ">p1\nA"))
+    assert merge_ranked(zero_scores(spark), proteins, str(tmp_path)).count() == 19
+    assert "key" not in spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "parts")).columns
