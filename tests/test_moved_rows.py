@@ -13,6 +13,7 @@ from mutscape.plans.ranked_table import merge_ranked
 from mutscape.sources.binding import OVERVIEW_COLUMNS
 from mutscape.sources.fasta import ingest_proteins
 from mutscape.sources.scores import read_score_csv_in_order
+from mutscape.sources.text import read_text_lines
 from mutscape.streaming.score_stream import run_current_score_stream
 from tests.conftest import lines_df
 from tests.test_jobs import zero_scores
@@ -84,3 +85,17 @@ def test_ranked_table_stores_no_second_key(spark, tmp_path):
     proteins = ingest_proteins(lines_df(spark, ">p1\nA"))
     assert merge_ranked(zero_scores(spark), proteins, str(tmp_path)).count() == 19
     assert "key" not in spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "parts")).columns
+
+
+def test_lines_of_text_files_are_numbered_in_place(spark, tmp_path, capsys):
+    for name in "ab":
+        (tmp_path / f"{name}.txt").write_text("".join(f"{name}{n}\n" for n in range(1, 101)))
+    limit = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")  # several tasks read each file
+    try:
+        lines = read_text_lines(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", limit)
+    assert sorted((r.line[0], r.line_no) for r in lines.collect()) == [(name, n) for name in "ab" for n in range(1, 101)]
+    assert all(r.line[1:] == str(r.line_no) for r in lines.collect())
+    assert "row_number" not in plan_of(lines, capsys)
