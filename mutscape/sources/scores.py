@@ -184,15 +184,15 @@ def read_score_csv_in_order(spark: SparkSession, path: str) -> DataFrame:
     tagged = raw.select(
         "*",
         F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_split"),
+        F.col("_metadata.file_block_start").alias("_blk"),
         F.monotonically_increasing_id().alias("_seq"),
     )
     stored = materialize(tagged, "score-csv-read")
-    sizes = stored.groupBy("_file", "_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
-    before = Window.orderBy("_file", "_split").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = sizes.select("_file", "_split", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
-    numbered = stored.join(F.broadcast(shifts), ["_file", "_split"]).withColumn("file_line", F.col("_seq") + F.col("_shift"))
-    return cast_score_columns(numbered.drop("_file", "_split", "_seq", "_shift"))
+    sizes = stored.groupBy("_file", "_blk").agg(F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first"))
+    before = Window.orderBy("_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = sizes.select("_file", "_blk", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first") + 1).alias("_shift"))
+    numbered = stored.join(F.broadcast(shifts), ["_file", "_blk"]).withColumn("file_line", F.col("_seq") + F.col("_shift"))
+    return cast_score_columns(numbered.drop("_file", "_blk", "_seq", "_shift"))
 
 
 def compare_score_csv(expected: DataFrame, back: DataFrame, line_col: str, file_label: str) -> DataFrame:
