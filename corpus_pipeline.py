@@ -1,7 +1,8 @@
 """Prepare a corpus for training: drop toxic, repeated and leaked texts, hide secrets, encode.
 
 Every stage takes (spark, docs, tables folder) and works on what the one before kept. ``run``
-stores each stage's result in the shared scratch folder and goes on from the stored table.
+stores each stage's result in the shared scratch folder and goes on from the stored table. Tables that
+a stage stored on the way are deleted then.
 """
 
 import os
@@ -11,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mutscape.llm import decontaminate, jaccard, pieces, secrets, toxicity
-from mutscape.session import materialize
+from mutscape.session import keep_last_table, materialize
 
 
 def _without(docs: DataFrame, found: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The documents but for those that ``found`` gives, known by their column ``row_key``.
 
-    It is a hash of id and text, because ids may be missing or repeated.
+    It is a hash of id and text, because ids may be missing or repeated. The keys are stored first, so
+    that Spark knows their size: as long as they are few, the texts stay where they are.
     """
     keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    return keyed.join(found(keyed).select("row_key").distinct(), "row_key", "left_anti").drop("row_key")
+    keys = materialize(found(keyed).select("row_key").distinct(), "left-out")
+    return keyed.join(keys, "row_key", "left_anti").drop("row_key")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -64,5 +67,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents table of a folder."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
+        with keep_last_table(spark):
+            docs = materialize(stage(spark, docs, folder), name.replace(" ", "-"))
     return docs

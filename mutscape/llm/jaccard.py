@@ -27,7 +27,7 @@ from operator import and_
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mutscape.llm.common import text_blocks
@@ -65,6 +65,8 @@ def similar_texts(
     firsts = [F.first(name).alias(name) for name in ("n", *SIGNATURE, "p0")]
     nodes = rows.where("n > 0").groupBy("node").agg(F.min("id").alias("id"), *firsts)
     nodes = materialize(nodes, "nodes")
+    prefixes, rows = rows, materialize(rows.select("id", "n", "node"), "row-nodes")
+    release(prefixes)
     links = _links(nodes, lambda pairs: _verified(docs, nodes, pairs, read, percent), percent)
     groups = connected_components(links)
     named = nodes.select("node", "id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -90,7 +92,8 @@ def keep_one_of_similar(df: DataFrame, id_col: str = "doc_id", text_col: str = "
     ranked = rows.select("row_number", order.alias("order")).join(found, "row_number")
     wordless = F.col("n_shingles") == 0
     group = [F.when(~wordless, F.col("component_id")).alias("component"), F.when(wordless, F.col("order.digest")).alias("copy")]
-    kept = ranked.groupBy(*group).agg(F.min("order").alias("order")).select("order.row_number")
+    # Stored first, so that Spark knows their size and moves no texts for a table that fits every task.
+    kept = materialize(ranked.groupBy(*group).agg(F.min("order").alias("order")).select("order.row_number"), "kept")
     return rows.join(kept, "row_number", "left_semi").drop("row_number")
 
 
@@ -176,12 +179,14 @@ def _reader(docs: DataFrame, frequent: Broadcast, words: int, percent: int, orde
 def _links(nodes: DataFrame, verified: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links (a, b) that connect the nodes exactly as all similar pairs do."""
     member = ["node", "n", "place", *SIGNATURE]
-    postings = nodes.select("node", "n", *SIGNATURE, F.posexplode("p0").alias("place", "token"))
-    shared = postings.groupBy("token").agg(F.count("*").alias("k")).where("k > 1")
+    postings = nodes.select("node", F.posexplode("p0").alias("place", "token"))
+    # A window counts them in place, so each posting is moved once.
+    shared = postings.withColumn("k", F.count("*").over(Window.partitionBy("token"))).where("k > 1")
+    shared = materialize(shared.drop("k").join(nodes.select("node", "n", *SIGNATURE), "node"), "postings")
     # Two similar sets are in the same or in neighbouring size classes, so in a common cell.
     size_class = F.floor(F.log("n") / math.log(100 / (percent - 0.01))).cast("int")
     key = ["token", "cell"]
-    cells = postings.join(shared.select("token"), "token").select(
+    cells = shared.select(
         "token", F.explode(F.array(size_class, size_class + 1)).alias("cell"), *member
     )
 
@@ -204,6 +209,7 @@ def _links(nodes: DataFrame, verified: Callable[[DataFrame], DataFrame], percent
 
     alone = F.struct(F.lit(1).cast("long").alias("members"), F.col("node").alias("component"))
     cells = with_pivots(cells.withColumn("group", alone))
+    release(shared)
     links = None
     for _ in range(PIVOTS):
         near = verified(candidates(cells))
@@ -246,7 +252,9 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, read: Callabl
     """Those candidate pairs that are similar, stored: first by every order, then by whole sets."""
     pairs = materialize(_agreeing(pairs, nodes, ["p0"], percent), "pairs")
     wanted = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct().join(nodes.select("node", "id"), "node")
-    texts = docs.join(wanted.select("id"), "id")
+    # Stored first, so that Spark knows their size: as long as they are few, the texts stay where they are.
+    wanted = materialize(wanted.select("id"), "wanted")
+    texts = docs.join(wanted, "id")
     sets = materialize(read(texts, ORDERS[1:], True), "sets")
     agreeing = _agreeing(pairs, sets, [f"p{i}" for i in range(len(ORDERS) - 1)], percent)
 
@@ -255,6 +263,6 @@ def _verified(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, read: Callabl
     common = F.size(F.array_intersect("a_shingles", "b_shingles"))
     alike = both.where(common * (100 + percent) >= (F.col("a_n") + F.col("b_n")) * percent)
     near = materialize(alike.select("a", "b").distinct(), "near")
-    release(pairs)
-    release(sets)
+    for table in (pairs, wanted, sets):
+        release(table)
     return near

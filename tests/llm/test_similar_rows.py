@@ -5,6 +5,8 @@ All texts here are made up for the tests.
 
 import random
 
+import corpus_pipeline
+from mutscape import session
 from mutscape.llm import jaccard
 
 
@@ -40,3 +42,20 @@ def test_groups_of_near_copies_are_linked_as_by_comparing_all_pairs(spark):
     found = {r.doc_id: r.component_id for r in jaccard.similar_texts(df).collect()}
     assert len(set(component)) > 5
     assert found == dict(enumerate(component))
+
+
+def test_texts_stay_in_place_when_few_are_left_out(spark, capsys):
+    docs = spark.range(3_000_000).selectExpr("id AS doc_id", "cast(id AS string) AS text")
+    kept = corpus_pipeline._without(docs, lambda keyed: keyed.where("doc_id < 3"))
+    capsys.readouterr()
+    kept.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    assert kept.count() == 2_999_997
+
+
+def test_prefixes_are_deleted_once_used(spark):
+    before = set(session._stored)
+    found = jaccard.similar_texts(spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, None)], "doc_id long, text string"))
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (2, 1), (3, 3)]
+    left = {name.rsplit("-", 1)[0] for name in set(session._stored) - before}
+    assert left and not left & {"prefixes", "postings", "wanted"}
