@@ -23,7 +23,7 @@ from mutscape.llm.common import scan_texts
 
 MARK = "▁"
 #: Distinct words that a process remembers, and pairs of pieces for each of them.
-REMEMBERED, PAIRS_PER_WORD = 400_000, 4
+REMEMBERED, PAIRS_PER_WORD = 800_000, 2
 
 
 class PieceCoder:
@@ -49,14 +49,18 @@ class PieceCoder:
                 self.raw.append(piece.replace(MARK, " ").encode())
         if any(MARK in piece.lstrip(MARK) or "\n" in piece for piece in self.ids):
             raise ValueError("the model has pieces that go on past the end of a word")
-        # The lengths of pieces by their last two letters, longest first; single letters always count.
+        # The lengths of pieces by their last three letters, longest first. Shorter pieces may end there too.
         sizes: dict[str, set[int]] = {}
         for piece in self.ids:
-            sizes.setdefault(piece[-2:], {1}).add(len(piece))
+            if len(piece) > 2:
+                sizes.setdefault(piece[-3:], {1, 2} if piece[-2:] in self.ids else {1}).add(len(piece))
         self.sizes = {end: sorted(found, reverse=True) for end, found in sizes.items()}
+        # Ids as 32-bit numbers in bytes, which take less room and time than lists of numbers.
+        self.codes = {piece: np.int32(i).tobytes() for piece, i in self.ids.items()}
+        self.byte_codes = [np.int32(i).tobytes() for i in self.byte_ids]
         # Words used lately, and those used before them; what is used again moves to the first.
-        self.words: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
+        self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         # Whether a piece can follow another, by both ids in one number.
         self.pairs: dict[int, bool] = {}
         plain = [piece for piece in sorted(self.ids, key=lambda p: (-len(p), p)) if MARK not in piece][:400]
@@ -82,7 +86,7 @@ class PieceCoder:
         """Encode distinct words in sorted order, sharing the states of common prefixes."""
         if len(self.pairs) > PAIRS_PER_WORD * REMEMBERED:
             self.pairs.clear()
-        ids, pairs, sizes = self.ids, self.pairs, self.sizes
+        ids, pairs, sizes, codes = self.ids, self.pairs, self.sizes, self.codes
         last: list[int] = [0]  # where the last piece of each prefix of the word begins
         tails: list[int] = [-1]  # the id of that piece, shifted to leave room for the next one's
         before = ""
@@ -94,7 +98,7 @@ class PieceCoder:
                 same += 1
             del last[same + 1 :], tails[same + 1 :]
             for end in range(same + 1, len(word) + 1):
-                for size in sizes.get(word[max(0, end - 2) : end], (1,)):
+                for size in sizes.get(word[end - 3 : end], (2, 1)) if end > 2 else (2, 1):
                     if size > end:
                         continue
                     start = end - size
@@ -116,8 +120,9 @@ class PieceCoder:
             before, found, end = word, [], len(word)
             while end:
                 piece, end = word[last[end] : end], last[end]
-                found.append([self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()])
-            self.words[word] = list(chain.from_iterable(reversed(found)))
+                found.append(codes.get(piece) or b"".join([self.byte_codes[b] for b in piece.encode()]))
+            found.reverse()
+            self.words[word] = b"".join(found)
 
     def encode(self, texts: list[str | None]) -> list[list[int]]:
         """The piece ids of each text; none for a null or empty one."""
@@ -129,7 +134,7 @@ class PieceCoder:
         known = new & self.older.keys()
         self.words.update((word, self.older[word]) for word in known)
         self.learn(new - known)
-        return [list(chain.from_iterable(map(self.words.__getitem__, p))) for p in parts]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, p)), np.int32).tolist() for p in parts]
 
     def decode(self, ids: list[int] | None) -> str:
         """The text that pieces stand for; bytes that aren't valid UTF-8 are replaced."""

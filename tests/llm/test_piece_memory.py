@@ -28,6 +28,12 @@ def test_pieces_equal_the_models_own_with_little_memory(model, monkeypatch):
     assert len(coder.words) + len(coder.older) < 200
 
 
+def test_remembered_words_take_four_bytes_a_piece(model):
+    coder = pieces.PieceCoder(model)
+    found = coder.encode(["zqxjkvw", "häuser ☃"])
+    assert sum(len(coder.words[word]) for word in ("▁zqxjkvw", "▁häuser", "▁☃")) == 4 * sum(map(len, found))
+
+
 def test_other_kinds_of_models_are_refused(model, monkeypatch):
     import sentencepiece
 
