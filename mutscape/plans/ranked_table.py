@@ -4,6 +4,9 @@ The table is cut into ranges of the rank order, each with its number of rows. A
 place within its range, so its rank is that place plus the rows of all ranges before. A batch rewrites
 the ranges in which scores appear, vanish or change; all others stay as they are and merely shift.
 
+A row of a rewritten range also tells where its variant stood before, so what a batch moved is known
+without comparing two versions.
+
 A version of the table is a short list of its ranges and where each is stored. It is recorded last, so
 a batch is applied or it isn't, and the version before stays readable.
 """
@@ -30,9 +33,11 @@ RANGE_ROWS = 1 << 20
 KEY = "struct<score:double,protein_ord:bigint,position:int,mut_aa:string>"
 ROW = (
     "protein_id string, position int, wt_aa string, mut_aa string, mutation string, saprot_score double, run_id string, "
-    "scored_at timestamp_ntz, received_at timestamp_ntz, file_name string, line_no bigint, protein_ord bigint, place bigint, range int"
+    "scored_at timestamp_ntz, received_at timestamp_ntz, file_name string, line_no bigint, protein_ord bigint, place bigint, range int, "
+    "old_place bigint, old_range int"
 )
 COLUMNS = [field.split()[0] for field in ROW.split(", ")]
+PLACES = ["place", "range", "old_place", "old_range"]
 WINS_BY = ["scored_at", "received_at", "file_name", "line_no", "saprot_score"]
 
 
@@ -40,6 +45,15 @@ def _order_key() -> Column:
     return F.struct(score_sort_key("saprot_score").alias("score"), "protein_ord", "position", "mut_aa")
 
 
+def _rank(ranges: list[dict], number: str, place: str) -> Column:
+    """The rank of a place within one of these ranges; NULL for other ranges."""
+    before, total = [], 0
+    for r in ranges:
+        before += [F.lit(r["range"]), F.lit(total).cast("long")]
+        total += r["rows"]
+    return F.create_map(*before)[F.col(number)] + F.col(place) if before else F.lit(None).cast("long")
+
+
 class RankedTable:
     """The table in a folder. ``range_rows`` sets how finely it is cut."""
 
@@ -65,46 +79,44 @@ class RankedTable:
         stored = self.spark.read.schema(ROW).parquet(*paths)
         return stored.where(F.col("range").isin([r["range"] for r in ranges]))
 
-    def ranks(self, back: int = 0) -> DataFrame:
-        """All current scores with ``saprot_rank``, or those ``back`` versions ago."""
-        versions = self._versions()
-        ranges = versions[-1 - back]["ranges"] if len(versions) > back else []
-        before, total = [], 0
-        for r in ranges:
-            before += [F.lit(r["range"]), F.lit(total)]
-            total += r["rows"]
-        rank = F.create_map(*before)[F.col("range")] + F.col("place") if before else F.lit(None)
-        return self._rows(ranges).select(*SCORE_COLS, rank.cast("long").alias("saprot_rank"))
+    def ranks(self) -> DataFrame:
+        """All current scores with ``saprot_rank``, and ``previous_rank`` of the version before."""
+        before, now = [[], [], *(v["ranges"] for v in self._versions())][-2:]
+        # A range of both versions was not rewritten, so its rows kept their places.
+        previous = F.coalesce(_rank(before, "range", "place"), _rank(before, "old_range", "old_place"))
+        return self._rows(now).select(*SCORE_COLS, _rank(now, "range", "place").alias("saprot_rank"), previous.alias("previous_rank"))
 
     def apply(self, valid: DataFrame, names: list[str]) -> None:
         """Merge the valid rows of some batches (with their protein_ord) into a new version."""
         versions = self._versions()
         ranges = versions[-1]["ranges"] if versions else []
         applied = [*(versions[-1]["batches"] if versions else []), *names]
-        columns = [c for c in COLUMNS if c not in ("place", "range")]
+        columns = [c for c in COLUMNS if c not in PLACES]
         delivered = latest_per_variant(valid, extra_keys=("protein_ord",)).select(*columns)
         batch = materialize(delivered, "ranked-batch")
 
         if ranges:
-            held = self._rows(ranges).select(*VARIANT_KEY, F.struct(*WINS_BY).alias("held"), F.col("range").alias("left"))
+            held = self._rows(ranges).select(*VARIANT_KEY, F.struct(*WINS_BY).alias("held"), F.col("place").alias("old_place"), F.col("range").alias("old_range"))
             held = held.join(batch.select(*VARIANT_KEY), VARIANT_KEY, "left_semi")
             winners = batch.join(held, VARIANT_KEY, "left").where(F.col("held").isNull() | (F.struct(*WINS_BY) > F.col("held"))).drop("held")
+            bounds = F.array(*[F.from_json(F.lit(r["first"]), KEY) for r in ranges[1:]]).cast(f"array<{KEY}>")
+            numbers = F.array(*[F.lit(r["range"]) for r in ranges])
+            target = F.get(numbers, F.size(F.filter(bounds, lambda first: first <= _order_key())))
+            moved = materialize(winners.withColumn("range", target), "moved-scores")
         else:
-            winners = batch.withColumn("left", F.lit(None).cast("int"))
-        bounds = F.array(*[F.from_json(F.lit(r["first"]), KEY) for r in ranges[1:]]).cast(f"array<{KEY}>")
-        numbers = F.array(*[F.lit(r["range"]) for r in ranges]) if ranges else F.array(F.lit(-1))
-        target = F.get(numbers, F.size(F.filter(bounds, lambda first: first <= _order_key())))
-        moved = materialize(winners.withColumn("range", target), "moved-scores")
-        touched = {r[0] for r in moved.select(F.explode(F.array("left", "range"))).distinct().collect()} - {None}
+            moved = batch.withColumns({"old_place": F.lit(None).cast("long"), "old_range": F.lit(None).cast("int"), "range": F.lit(-1)})
+        touched = {r[0] for r in moved.select(F.explode(F.array("old_range", "range"))).distinct().collect()} - {None}
         if touched:
-            ranges = self._rewrite(ranges, touched, moved.drop("left"), columns)
+            ranges = self._rewrite(ranges, touched, moved, columns)
         record_part(self.spark, f"{self.folder}/versions", f"{len(versions):09d}", f"{len(versions):09d}", json.dumps({"ranges": ranges, "batches": applied}))
 
     def _rewrite(self, ranges: list[dict], touched: set[int], moved: DataFrame, columns: list[str]) -> list[dict]:
         """Store the touched ranges anew with their changes, and return the list of all ranges."""
-        old = self._rows([r for r in ranges if r["range"] in touched])
-        kept = old.join(moved.select(*VARIANT_KEY), VARIANT_KEY, "left_anti")
-        rows = kept.select(*columns, "range").union(moved.select(*columns, "range"))
+        rows = moved.select(*columns, "range", "old_place", "old_range")
+        if ranges:
+            old = self._rows([r for r in ranges if r["range"] in touched])
+            kept = old.join(moved.select(*VARIANT_KEY), VARIANT_KEY, "left_anti")
+            rows = rows.union(kept.select(*columns, "range", "place", "range"))
         # Ranges follow one another in this order, so one numbering serves all of them.
         numbered = global_row_number(rows, order_low(), "number", name="rewritten-ranges")
         sizes = {r["range"]: r for r in numbered.groupBy("range").agg(F.count("*").alias("rows"), F.min("number").alias("start")).collect()}
@@ -148,8 +160,7 @@ def merge_ranked(score_rows: DataFrame, proteins: DataFrame, folder: str, range_
         if step:
             rows = valid_rows(dated.where(F.col("day").isin(step)).select(*SCORE_COLUMNS), proteins)
             ranked.apply(rows.join(proteins.select("protein_id", "protein_ord"), "protein_id"), [names[day] for day in step])
-    before = ranked.ranks(back=1).select(*VARIANT_KEY, F.col("saprot_rank").alias("previous_rank"))
-    return ranked.ranks().join(before, VARIANT_KEY, "left").select(*SCORE_COLS, "saprot_rank", "previous_rank")
+    return ranked.ranks()
 
 
 def maintained_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:

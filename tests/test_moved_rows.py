@@ -87,6 +87,15 @@ def test_ranked_table_stores_no_second_key(spark, tmp_path):
     assert "key" not in spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path / "parts")).columns
 
 
+def test_ranked_table_knows_previous_ranks_without_a_join(spark, tmp_path, capsys):
+    proteins = ingest_proteins(lines_df(spark, ">p1\nA"))
+    first = zero_scores(spark)
+    later = first.where("mut_aa = 'C'").selectExpr("* except (saprot_score, scored_at, received_at)", "1D AS saprot_score", "scored_at + INTERVAL 1 DAY AS scored_at", "received_at + INTERVAL 1 DAY AS received_at")
+    ranks = merge_ranked(first.unionByName(later), proteins, str(tmp_path))
+    assert {r.mut_aa: (r.saprot_rank, r.previous_rank) for r in ranks.where("mut_aa IN ('C', 'D', 'Y')").collect()} == {"C": (19, 1), "D": (1, 2), "Y": (18, 19)}
+    assert "Join" not in plan_of(ranks, capsys)
+
+
 def test_lines_of_text_files_are_numbered_in_place(spark, tmp_path, capsys):
     for name in "ab":
         (tmp_path / f"{name}.txt").write_text("".join(f"{name}{n}\n" for n in range(1, 101)))
