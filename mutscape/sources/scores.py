@@ -40,23 +40,25 @@ def _not_true(c: Column) -> Column:
 
 def with_reason(score_rows: DataFrame, proteins: DataFrame) -> DataFrame:
     """Delivered rows with ``reason``: the first validation rule they break, NULL if valid."""
-    seqs = proteins.select("protein_id", F.col("sequence").alias("_seq"))
+    seqs = proteins.select("protein_id", F.col("sequence").alias("_seq"), F.length("sequence").alias("_length"))
     joined = score_rows.join(seqs, "protein_id", "left")
     seq, pos = F.col("_seq"), F.col("position")
     wt, mut, score = F.col("wt_aa"), F.col("mut_aa"), F.col("saprot_score")
-    label = F.upper(strip_ws("mutation"))
+    made = mutation_label(wt, pos, mut)
+    # Most labels agree as they are, which costs less to see than trimming them.
+    agrees = F.when(F.col("mutation") == made, True).otherwise(F.upper(strip_ws("mutation")) == made)
     reason = (
         F.when(seq.isNull(), F.lit(REASONS[0]))
         .when(_not_true(is_canonical(wt) & is_canonical(mut) & (wt != mut)), F.lit(REASONS[1]))
-        .when(_not_true((pos >= 1) & (pos <= F.length(seq))), F.lit(REASONS[2]))
+        .when(_not_true((pos >= 1) & (pos <= F.col("_length"))), F.lit(REASONS[2]))
         .when(F.substring(seq, pos, F.lit(1)) != wt, F.lit(REASONS[3]))
-        .when(_not_true(label == mutation_label(wt, pos, mut)), F.lit(REASONS[4]))
+        .when(_not_true(agrees), F.lit(REASONS[4]))
         .when(
             score.isNull() | F.isnan(score) | (F.abs(score) == F.lit(float("inf"))),
             F.lit(REASONS[5]),
         )
     )
-    return joined.withColumn("reason", reason).drop("_seq")
+    return joined.withColumn("reason", reason).drop("_seq", "_length")
 
 
 def quarantine(score_rows: DataFrame, proteins: DataFrame) -> DataFrame:

@@ -1,10 +1,10 @@
 """Continuously maintained current-score table from score rows arriving as a stream.
 
-Rows are validated against the static protein table (a stream-static join). Of the valid
-rows of a micro-batch, the one of each variant that wins by
-``(scored_at, received_at, file_name, line_no)`` is written to an update folder keyed by
-batch id (rewriting the same folder on retry), and the current table is the latest row per
-variant over those updates. A row arriving late still replaces an older score, and nothing
+Rows are validated against the static protein table (a stream-static join). The valid rows of
+a micro-batch are written to an update folder keyed by batch id (rewriting the same folder on
+retry). The current table is, of all updates of a variant, the row that wins by
+``(scored_at, received_at, file_name, line_no)``, so rows are brought together by variant once
+and not in every batch. A row arriving late still replaces an older score, and nothing
 is dropped for lateness. No state is carried from batch to batch, so a batch costs what its
 own rows cost, however many variants have a score. Invalid rows go to a
 Parquet quarantine sink. Both queries keep their progress in checkpoint folders, so a
@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mutscape.operators.ranking import labelled
 from mutscape.sources.scores import (
     CURRENT_COLUMNS,
     SCORE_COLUMNS,
@@ -43,7 +44,7 @@ SCORE_ROW_SCHEMA = T.StructType(
 
 def _write_updates(updates_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        latest_per_variant(batch).write.mode("overwrite").parquet(f"{updates_dir}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{updates_dir}/batch={batch_id}")
 
     return write
 
@@ -67,9 +68,7 @@ def run_current_score_stream(
         spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
     )
     checked = with_reason(stream, proteins)
-    valid = checked.filter(F.col("reason").isNull()).withColumn(
-        "mutation", F.upper(F.regexp_replace("mutation", r"^\s+|\s+$", ""))
-    )
+    valid = checked.filter(F.col("reason").isNull()).select(*[labelled(c) for c in SCORE_COLUMNS])
     current_q = (
         valid.writeStream.foreachBatch(_write_updates(f"{out_dir}/updates"))
         .option("checkpointLocation", f"{out_dir}/_checkpoints/current")

@@ -12,7 +12,7 @@ from mutscape.plans.prioritize import merge_in_rank_order, merge_results
 from mutscape.plans.ranked_table import merge_ranked
 from mutscape.sources.binding import OVERVIEW_COLUMNS
 from mutscape.sources.fasta import ingest_proteins
-from mutscape.sources.scores import read_score_csv_in_order
+from mutscape.sources.scores import read_score_csv_in_order, with_reason
 from mutscape.sources.text import read_text_lines
 from mutscape.streaming.score_stream import run_current_score_stream
 from tests.conftest import lines_df
@@ -74,6 +74,23 @@ def test_score_stream_keeps_no_state(spark, tmp_path):
     assert not os.path.exists(tmp_path / "out" / "_checkpoints" / "current" / "state")
 
 
+def test_score_stream_merges_a_variant_once_for_all_batches(spark, tmp_path):
+    first = zero_scores(spark)
+    later = first.selectExpr("* except (saprot_score, scored_at)", "1D AS saprot_score", "scored_at + INTERVAL 1 DAY AS scored_at")
+    first.unionByName(later).coalesce(1).write.parquet(str(tmp_path / "in"))
+    proteins = ingest_proteins(lines_df(spark, ">p1\nA"))
+    current = run_current_score_stream(spark, str(tmp_path / "in"), proteins, str(tmp_path / "out"))
+    assert [r.saprot_score for r in current.collect()] == [1.0] * 19
+    assert spark.read.parquet(str(tmp_path / "out" / "updates")).count() == 38
+
+
+def test_sequences_are_measured_once_per_protein(spark, capsys):
+    checked = with_reason(zero_scores(spark), ingest_proteins(lines_df(spark, ">p1\nA")))
+    assert {r.reason for r in checked.collect()} == {None}
+    plan = plan_of(checked, capsys)
+    assert "length(sequence" in plan and "length(_seq" not in plan
+
+
 def test_lines_of_a_file_are_counted_in_words(spark, capsys):
     lines = [1, 2, 2, 63, 64, 65, 200]
     found = score_file_integrity(spark.createDataFrame([("f", n, "r") for n in lines], "file_name string, line_no long, run_id string"))
