fixture_residue_binding: put only the scores of extreme proteins in order when selecting

Symptom: selecting the lowest and highest scores joined every variant with its protein's place and sorted all of them, once for each tail; fixture_residue_binding took 1153 CPU seconds a GB.
Evidence: over 0.51 GB, the two stages that did this took 578 of about 620 task seconds, spilled 7267 MB and used up to 487 MB of execution memory in a task.
Fix: select_extremes first takes each protein's lowest and highest score, which tells the at most 2n proteins that either tail can come from, and orders only their scores. Missing scores, NaN, zeros and repeated proteins keep their places.
Effect: at 1 GB of input CPU 2283 -> 921 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.05 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 503 -> 101 MB; at 6 GB of input CPU 15217 -> 3655 s, shuffle 0.49 -> 0.49 GB, spill 130.74 -> 0.00 GB, read 6.20 -> 6.42 GB, longest task 50 -> 18 s, peak JVM execution memory of a task 1141 -> 137 MB; with hot keys, at 1 GB of input CPU 1058 -> 598 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.22 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 50 -> 118 MB.

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from mutscape.functions.alphabet import HIGH_GROUP, LOW_GROUP
 from mutscape.functions.columns import mutant_id, mutant_sequence, mutation_label, score_sort_key
 from mutscape.operators.ordering import global_row_number
+from mutscape.session import materialize
 
 SCORE_COLS = ["protein_id", "position", "wt_aa", "mut_aa", "mutation", "saprot_score"]
 
@@ -84,19 +85,34 @@ def select_extremes(scores: DataFrame, proteins: DataFrame, n: int = 10) -> Data
     """The ``n`` lowest (``low_score``) and ``n`` highest (``high_score``) scores overall.
 
     Both tails are kept even when they overlap. Each selected variant gets its rank in its
-    tail (1 = most extreme), ``mutant_id``/``gpsite_id`` and the mutant sequence. Each
-    tail is a distributed top-n (per-partition top-n, then a merge), bounded by ``n``.
+    tail (1 = most extreme), ``mutant_id``/``gpsite_id`` and the mutant sequence.
+
+    The n lowest scores belong to the n proteins whose own lowest scores are lowest, and likewise
+    for the highest. So one row per protein tells which proteins matter, and only the scores of
+    those, at most 2n, are put in order.
     """
     spark = scores.sparkSession
     if n <= 0:
         return spark.createDataFrame([], SELECTED_SCHEMA)
-    keyed = with_protein_ord(scores.select(*SCORE_COLS), proteins)
-    tails = _tail(keyed, n, LOW_GROUP, order_low()).unionByName(
-        _tail(keyed, n, HIGH_GROUP, order_high())
+    ranges = materialize(with_protein_ord(_score_ranges(scores), proteins), "score-ranges")
+    low = ranges.orderBy(F.col("lowest").asc(), F.col("protein_ord").asc()).limit(n)
+    high = ranges.orderBy(F.col("highest").desc(), F.col("protein_ord").desc()).limit(n)
+    # Unlike a join, a filter also spares making the scores of all other proteins.
+    ids = [r.protein_id for r in low.union(high).select("protein_id").distinct().collect()]
+    candidates = materialize(scores.select(*SCORE_COLS).where(F.col("protein_id").isin(ids)), "extreme-proteins")
+    tails = _tail(with_protein_ord(candidates, low), n, LOW_GROUP, order_low()).unionByName(
+        _tail(with_protein_ord(candidates, high), n, HIGH_GROUP, order_high())
     )
     return _with_mutants(tails, proteins)
 
 
+def _score_ranges(scores: DataFrame) -> DataFrame:
+    """Per protein its ``lowest`` and ``highest`` score; a missing score is lower than any other."""
+    key = score_sort_key("saprot_score")
+    lowest = F.when(F.count(key) == F.count(F.lit(1)), F.min(key))
+    return scores.groupBy("protein_id").agg(lowest.alias("lowest"), F.max(key).alias("highest"))
+
+
 def _with_mutants(tails: DataFrame, proteins: DataFrame) -> DataFrame:
     """Add ids and sequences of the mutants to at most 2n selected variants."""
     joined = proteins.select("protein_id", "sequence").join(F.broadcast(tails), "protein_id")
