complete_scores: parse structure files once and keep the scorer's inputs

Symptom: complete_scores parsed all structure files three times: to find proteins that can't be scored, to find missing scores, and again to prepare the questions for the model. It took 1089 CPU seconds a GB.
Evidence: over 0.1 GB of tables it read 28.3 million rows and shuffled 426 MB; its plans held 72 exchanges and 53 sorts, with the same stages over the structure files in three rounds.
Fix: the chain's residues and the structure-aware sequences, a small part of the files they come from, are stored once and read by each of these steps.
Effect: at 1 GB of input CPU 1941 -> 1500 s, shuffle 4.77 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.34 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 705 -> 705 MB; at 6 GB of input CPU 7768 -> 5410 s, shuffle 29.33 -> 20.54 GB, spill 0.00 -> 0.00 GB, read 21.45 -> 14.29 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 807 -> 807 MB; with hot keys, at 1 GB of input CPU 2094 -> 1507 s, shuffle 4.83 -> 3.21 GB, spill 0.19 -> 0.03 GB, read 3.55 -> 2.34 GB, longest task 24 -> 20 s, peak JVM execution memory of a task 705 -> 705 MB.

@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from mutscape.functions.alphabet import BINDING_COLUMNS
 from mutscape.operators import inference as inf
 from mutscape.operators.ranking import select_extremes
+from mutscape.operators.structures import chain_residues
 from mutscape.operators.variants import canonical_residues, residue_explode
 from mutscape.plans.prioritize import scorer_inputs, structure_inputs, validated_proteins
 from mutscape.plans.queries import current_of, proteins_of, table
 from mutscape.session import materialize, new_scratch_path
 from mutscape.sources.binding import residue_binding_ingest
+from mutscape.sources.pdb import parse_atoms
 from mutscape.sources.scores import VARIANT_KEY
 from mutscape.store import add_part, read_parts
 
@@ -72,8 +74,11 @@ def complete_scores(
     lines = table(spark, tables_dir, "pdb_lines")
     proteins = proteins_of(spark, tables_dir)
     current = current_of(spark, tables_dir, proteins, stored=True)
-    fitting, _ = validated_proteins(proteins, lines, False, "A", out_dir)
-    inputs = structure_inputs(fitting, lines, table(spark, tables_dir, "struct_tokens"), mask=False)
+    # Structure files are by far the longest way to a protein's few residues: they are parsed once.
+    residues = materialize(chain_residues(parse_atoms(lines)).select("protein_id", "position", "aa", "plddt"), "chain-residues")
+    fitting, _ = validated_proteins(proteins, lines, False, "A", out_dir, residues=residues)
+    tokens = table(spark, tables_dir, "struct_tokens")
+    inputs = materialize(structure_inputs(fitting, lines, tokens, mask=False, residues=residues), "scorer-inputs")
     completed = fill_gaps(current, inputs, model, version, f"{out_dir}/answers", groups)
     completed.write.mode("overwrite").parquet(f"{out_dir}/scores")
     return spark.read.parquet(f"{out_dir}/scores")

@@ -60,14 +60,19 @@ def prefixed_metrics(overview: DataFrame, prefix: str, key: str) -> DataFrame:
     )
 
 
-def find_offenders(proteins: DataFrame, pdb_lines: DataFrame, chain: str = "A", fit: bool = False) -> DataFrame:
+def find_offenders(
+    proteins: DataFrame, pdb_lines: DataFrame, chain: str = "A", fit: bool = False, residues: DataFrame | None = None
+) -> DataFrame:
     """Proteins without a structure or with one of another length, and the reason.
 
-    With ``fit``, another length is no offence as long as the chain has residues.
+    With ``fit``, another length is no offence as long as the chain has residues. ``residues`` are
+    those of the chain, for callers that have stored them.
     """
+    if residues is None:
+        residues = st.chain_residues(parse_atoms(pdb_lines), chain)
     catalog = structure_catalog(pdb_lines)
     missing = st.missing_structures(proteins, catalog).withColumn("reason", F.lit("missing_structure"))
-    mismatch = st.length_mismatch(proteins, catalog, st.chain_residues(parse_atoms(pdb_lines), chain))
+    mismatch = st.length_mismatch(proteins, catalog, residues)
     if fit:
         mismatch = mismatch.where("structure_length IS NULL")
     both = missing.unionByName(mismatch.withColumn("reason", F.lit("length_mismatch")), allowMissingColumns=True)
@@ -84,19 +89,23 @@ def set_aside(proteins: DataFrame, offenders: DataFrame, strict: bool) -> DataFr
 
 
 def validated_proteins(
-    proteins: DataFrame, pdb_lines: DataFrame, strict: bool, chain: str, out_dir: str, fit: bool = False
+    proteins: DataFrame, pdb_lines: DataFrame, strict: bool, chain: str, out_dir: str, fit: bool = False, residues: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Write the offenders to ``<out_dir>/offenders`` and return (fitting proteins, offenders)."""
-    find_offenders(proteins, pdb_lines, chain, fit).write.mode("overwrite").parquet(f"{out_dir}/offenders")
+    find_offenders(proteins, pdb_lines, chain, fit, residues).write.mode("overwrite").parquet(f"{out_dir}/offenders")
     offenders = proteins.sparkSession.read.parquet(f"{out_dir}/offenders")
     return set_aside(proteins, offenders, strict), offenders
 
 
 def structure_inputs(
-    proteins: DataFrame, pdb_lines: DataFrame, tokens: DataFrame, mask: bool = True, chain: str = "A"
+    proteins: DataFrame, pdb_lines: DataFrame, tokens: DataFrame, mask: bool = True, chain: str = "A", residues: DataFrame | None = None
 ) -> DataFrame:
-    """Proteins with their structure-aware sequence (only proteins with chain residues)."""
-    residues = st.chain_residues(parse_atoms(pdb_lines), chain)
+    """Proteins with their structure-aware sequence (only proteins with chain residues).
+
+    ``residues`` are those of the chain, for callers that have stored them.
+    """
+    if residues is None:
+        residues = st.chain_residues(parse_atoms(pdb_lines), chain)
     seqs = st.structure_aware_sequence(residues, tokens, mask=mask, chain=chain)
     return proteins.join(seqs.select("protein_id", "combined_seq"), "protein_id")
 

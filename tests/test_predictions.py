@@ -16,6 +16,8 @@ from mutscape.operators import inference as inf
 from mutscape.operators.variants import variants_of_proteins
 from mutscape.plans import predictions
 from mutscape.plans import queries as q
+from tests.conftest import lines_df
+from tests.test_jobs import zero_scores
 
 INPUTS = "protein_id string, protein_ord long, sequence string, combined_seq string"
 CURRENT = "protein_id string, position int, wt_aa string, mut_aa string, mutation string, saprot_score double"
@@ -100,6 +102,31 @@ def test_complete_scores_agrees_with_its_parts(spark, sf01):
     assert rows == {k: (v, "delivered") for k, v in delivered.items()} | {k: (predicted[k], "predicted") for k in gaps}
 
 
+def test_completing_scores_parses_odd_structures_once(spark, tmp_path, monkeypatch):
+    """Structures of another length, missing ones, and missing or repeated token strings."""
+    atom = "ATOM      1  CA  {} A   {}      11.104  13.207   2.100  1.00 91.50           C"
+    structures = {"p1": ["ALA"], "p2": ["ALA", "CYS"], "short": ["ALA"], "plain": ["ALA"], "stray": ["ALA"]}
+    tables = {
+        "fasta_lines": lines_df(spark, ">p1\nA\n>p2\nAC\n>short\nAA\n>plain\nA\n>none\nA"),
+        "struct_tokens": spark.createDataFrame([("p2", "A", "ac"), ("p2", "A", "ac"), ("plain", "A", None)], "protein_id string, chain string, token_seq string"),
+        "score_rows": zero_scores(spark),
+    }
+    for name, letters in structures.items():
+        lines = lines_df(spark, "\n".join(atom.format(r, i) for i, r in enumerate(letters, 1)), f"{name}.pdb")
+        tables["pdb_lines"] = tables["pdb_lines"].union(lines) if "pdb_lines" in tables else lines
+    for name, rows in tables.items():
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    given = []
+    fill = predictions.fill_gaps
+    monkeypatch.setattr(predictions, "fill_gaps", lambda current, inputs, *rest: given.append(inputs) or fill(current, inputs, *rest))
+    found = predictions.complete_scores(spark, str(tmp_path), out_dir=str(tmp_path / "out")).groupBy("protein_id", "source").count().collect()
+    assert {tuple(r) for r in found} == {("p1", "delivered", 19), ("p2", "predicted", 38), ("plain", "predicted", 19)}
+    assert {r.protein_id: r.combined_seq for r in given[0].collect()} == {"p1": "A#", "p2": "AaCc", "plain": "A#"}
+    offenders = spark.read.parquet(str(tmp_path / "out" / "offenders")).collect()
+    assert {(r.protein_id, r.reason) for r in offenders} == {("short", "length_mismatch"), ("none", "missing_structure")}
+    assert not [f for f in given[0].inputFiles() if "pdb_lines" in f]
+
+
 def counting_predictor(log):
     def factory():
         inner = inf.standin_binding_factory()
